@@ -15,6 +15,10 @@ from solargrid.sources.hourly import conform_hourly
 from solargrid.sources.tables import read_table
 
 
+# Only power is analysed; the weather columns are stored but never read here.
+ANALYSED_MEASURES = ["P"]
+
+
 class HourlyAnalysis:
     """Energy, statistics and dataset choice derived from one facts frame."""
 
@@ -23,7 +27,7 @@ class HourlyAnalysis:
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str) -> HourlyAnalysis:
-        return cls(conform_hourly(read_table(spark, tables_dir, "pv_hourly")))
+        return cls(conform_hourly(read_table(spark, tables_dir, "pv_hourly"), ANALYSED_MEASURES))
 
     @cached_property
     def yearly_counts(self) -> DataFrame:

@@ -170,5 +170,5 @@ def select_orientation(spark: SparkSession, tables_dir: str, tilt: int = 35, azi
 
 
 def series_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    facts = conform_hourly(read_table(spark, tables_dir, "pv_hourly"))
+    facts = conform_hourly(read_table(spark, tables_dir, "pv_hourly"), ["P"])
     return requests.series_completeness(facts, read_table(spark, tables_dir, "pv_datasets"))

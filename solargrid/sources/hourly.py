@@ -7,6 +7,8 @@ arrive out of order, so every hourly query starts from ``conform_hourly``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +23,9 @@ MEASURES = ["P", "Gb_i", "Gd_i", "Gr_i", "H_sun", "T2m", "WS10m"]
 FACT_COLUMNS = [*SERIES_KEY, "time", *MEASURES]
 
 
-def parse_hourly(raw: DataFrame) -> DataFrame:
+def parse_hourly(raw: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Raw rows with ``time`` parsed to TIMESTAMP_NTZ (null for a bad stamp)."""
-    return raw.select(*SERIES_KEY, parse_stamp(F.col("time")).alias("time"), *MEASURES, "loaded_at")
+    return raw.select(*SERIES_KEY, parse_stamp(F.col("time")).alias("time"), *measures, "loaded_at")
 
 
 def latest_copies(parsed: DataFrame) -> DataFrame:
@@ -33,24 +35,28 @@ def latest_copies(parsed: DataFrame) -> DataFrame:
     later per-series aggregation (year, month, day, hour grains) are clustered
     on a superset of these columns, so the whole statistics plan shuffles the
     facts once. ``max_by`` keeps it a hash aggregate rather than a sort.
+    Copies with equal ``loaded_at`` are equal rows, so any of them may win.
     """
-    latest = F.max_by(F.struct(*MEASURES, "loaded_at"), F.col("loaded_at")).alias("_m")
+    carried = [c for c in parsed.columns if c not in (*SERIES_KEY, "time")]
+    latest = F.max_by(F.struct(*carried), F.col("loaded_at")).alias("_m")
     return (
         parsed.repartition(*SERIES_CLUSTER)
         .groupBy(*SERIES_KEY, "time")
         .agg(latest)
-        .select(*SERIES_KEY, "time", *[F.col(f"_m.{c}").alias(c) for c in [*MEASURES, "loaded_at"]])
+        .select(*SERIES_KEY, "time", *[F.col(f"_m.{c}").alias(c) for c in carried])
     )
 
 
-def conform_hourly(raw: DataFrame, keep_loaded_at: bool = False) -> DataFrame:
+def conform_hourly(raw: DataFrame, measures: Sequence[str] = MEASURES, keep_loaded_at: bool = False) -> DataFrame:
     """The conformed facts: valid stamps only, one row per series hour.
 
     Valid means exactly ``yyyyMMdd:HHmm`` with a real date, hour 00-23 and
-    minute 00-59. Measures are unchanged; a null ``P`` is kept.
+    minute 00-59. Measures are unchanged; a null ``P`` is kept. Passing only
+    the measures a job needs keeps the others out of the Parquet scan: the
+    de-duplicating aggregate would otherwise carry them all.
     """
-    facts = latest_copies(parse_hourly(raw).where(F.col("time").isNotNull()))
-    return facts if keep_loaded_at else facts.select(*FACT_COLUMNS)
+    facts = latest_copies(parse_hourly(raw, measures).where(F.col("time").isNotNull()))
+    return facts if keep_loaded_at else facts.select(*SERIES_KEY, "time", *measures)
 
 
 def hourly_rejects(raw: DataFrame) -> DataFrame:
