@@ -29,6 +29,18 @@ class HourlyAnalysis:
     def from_tables(cls, spark: SparkSession, tables_dir: str) -> HourlyAnalysis:
         return cls(conform_hourly(read_table(spark, tables_dir, "pv_hourly"), ANALYSED_MEASURES))
 
+    @classmethod
+    def from_fact_store(cls, spark: SparkSession, facts_path: str) -> HourlyAnalysis:
+        """Analysis over a fact table written by the hourly load.
+
+        Stored facts are already one row per series hour, so no
+        de-duplicating shuffle is needed; each grain is reduced by partial
+        aggregation before it shuffles, and counting facts per dataset reads
+        only key columns.
+        """
+        facts = spark.read.parquet(facts_path).select("site_id", "dataset_id", "tilt", "azimuth", "time", *ANALYSED_MEASURES)
+        return cls(facts)
+
     @cached_property
     def yearly_counts(self) -> DataFrame:
         return stats.period_energy(self.facts, "year", with_counts=True)

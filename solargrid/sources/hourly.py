@@ -34,16 +34,16 @@ def latest_copies(parsed: DataFrame) -> DataFrame:
     Rows are hash-clustered by series first. The de-duplication and every
     later per-series aggregation (year, month, day, hour grains) are clustered
     on a superset of these columns, so the whole statistics plan shuffles the
-    facts once. ``max_by`` keeps it a hash aggregate rather than a sort.
-    Copies with equal ``loaded_at`` are equal rows, so any of them may win.
+    facts once. One ``max_by`` per measure keeps fixed-width buffers, so this
+    plans as a hash aggregate instead of sorting every fact. Copies with equal
+    ``loaded_at`` are equal rows, so any of them may win.
     """
-    carried = [c for c in parsed.columns if c not in (*SERIES_KEY, "time")]
-    latest = F.max_by(F.struct(*carried), F.col("loaded_at")).alias("_m")
+    carried = [c for c in parsed.columns if c not in (*SERIES_KEY, "time", "loaded_at")]
+    latest = [F.max_by(F.col(c), F.col("loaded_at")).alias(c) for c in carried]
     return (
         parsed.repartition(*SERIES_CLUSTER)
         .groupBy(*SERIES_KEY, "time")
-        .agg(latest)
-        .select(*SERIES_KEY, "time", *[F.col(f"_m.{c}").alias(c) for c in carried])
+        .agg(*latest, F.max("loaded_at").alias("loaded_at"))
     )
 
 
