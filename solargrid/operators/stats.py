@@ -129,3 +129,9 @@ def dataset_overview(yearly_counts: DataFrame, annual: DataFrame) -> DataFrame:
 def dataset_rows(yearly_counts: DataFrame) -> DataFrame:
     """Number of facts per (site_id, dataset_id)."""
     return yearly_counts.groupBy("site_id", "dataset_id").agg(F.sum("n_facts").cast("bigint").alias("n_rows"))
+
+
+def select_months(df: DataFrame, months) -> DataFrame:
+    """Rows of the given calendar month(s); an absent month gives no rows."""
+    wanted = [months] if isinstance(months, int) else list(months)
+    return df.where(F.col("month").isin(wanted))
