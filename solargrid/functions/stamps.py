@@ -18,7 +18,7 @@ def parse_stamp(raw: Column) -> Column:
     invalid dates give null instead of an error.
     """
     def part(start: int, length: int) -> Column:
-        return F.substring(raw, start, length).cast("int")
+        return F.substring(raw, start, length).try_cast("int")
 
     built = F.try_make_timestamp_ntz(
         part(1, 4), part(5, 2), part(7, 2), part(10, 2), part(12, 2), F.lit(0)
@@ -30,8 +30,8 @@ def parse_stamp(raw: Column) -> Column:
 
 def stamp_reject_reason(raw: Column) -> Column:
     """Why a stamp is rejected (null for a valid stamp)."""
-    hour = F.substring(raw, 10, 2).cast("int")
-    minute = F.substring(raw, 12, 2).cast("int")
+    hour = F.substring(raw, 10, 2).try_cast("int")
+    minute = F.substring(raw, 12, 2).try_cast("int")
     return (
         F.when(raw.isNull(), F.lit("null"))
         .when(F.length(raw) == 0, F.lit("empty"))

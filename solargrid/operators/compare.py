@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from solargrid.functions.joins import bounded_broadcast
 from solargrid.functions.numeric import lower_band, upper_band
 
 ORIENTATION_KEY = ["site_id", "dataset_id", "tilt", "azimuth"]
@@ -49,12 +50,15 @@ def labelled_rows(stats: DataFrame, reference: DataFrame, presets: DataFrame) ->
 
     The reference rows are labelled 'reference'; preset rows keep their label
     as stored, and a label may name two cells. Presets are matched with an
-    equi-join on (tilt, azimuth), so no site x preset product is built; the
-    planner broadcasts the preset table when its measured size is small.
+    equi-join on (tilt, azimuth), so no site x preset product is built. That
+    key has at most one value per grid cell, so a shuffle join would leave
+    most tasks idle: the preset table is broadcast once its row count is
+    checked.
     Candidates without data give no rows.
     """
     ref_rows = at_orientations(stats, reference.select(*ORIENTATION_KEY)).withColumn("label", F.lit("reference"))
-    preset_rows = stats.join(presets.select("label", "tilt", "azimuth"), ["tilt", "azimuth"], "inner")
+    labels = bounded_broadcast(presets.select("label", "tilt", "azimuth"))
+    preset_rows = stats.join(labels, ["tilt", "azimuth"], "inner")
     return ref_rows.unionByName(preset_rows)
 
 
