@@ -45,7 +45,11 @@ def period_energy(facts: DataFrame, grain: str, with_counts: bool = False) -> Da
     keys = [*SERIES_KEY, *GRAIN_COLUMNS[grain]]
     aggs = [(F.sum("P") / F.lit(1000.0)).alias(ENERGY_NAME[grain])]
     if with_counts:
-        aggs.append(F.count(F.lit(1)).alias("n_facts"))
+        # Facts with and without power. Counting through P keeps the power
+        # column in a plan branch that only needs counts, so that branch
+        # shuffles exactly what the statistics shuffle and Spark reuses the
+        # exchange instead of scanning the facts twice.
+        aggs.append((F.count("P") + F.count_if(F.col("P").isNull())).alias("n_facts"))
     return _period_columns(facts).groupBy(*keys).agg(*aggs)
 
 

@@ -51,11 +51,17 @@ def conform_hourly(raw: DataFrame, measures: Sequence[str] = MEASURES, keep_load
     """The conformed facts: valid stamps only, one row per series hour.
 
     Valid means exactly ``yyyyMMdd:HHmm`` with a real date, hour 00-23 and
-    minute 00-59. Measures are unchanged; a null ``P`` is kept. Passing only
+    minute 00-59. Measures are unchanged; a null ``P`` is kept. Rows without
+    series keys cannot belong to a series and are dropped; stating that
+    filter here also keeps it identical in every branch of a plan, so Spark
+    can reuse the facts' shuffle between branches. Passing only
     the measures a job needs keeps the others out of the Parquet scan: the
     de-duplicating aggregate would otherwise carry them all.
     """
-    facts = latest_copies(parse_hourly(raw, measures).where(F.col("time").isNotNull()))
+    keys_present = F.col("time").isNotNull()
+    for key in SERIES_KEY:
+        keys_present = keys_present & F.col(key).isNotNull()
+    facts = latest_copies(parse_hourly(raw, measures).where(keys_present))
     return facts if keep_loaded_at else facts.select(*SERIES_KEY, "time", *measures)
 
 

@@ -29,3 +29,11 @@ def test_hourly_scan_is_pruned(spark, data_dir):
     text = plan_text(df)
     read_schema = text.split("ReadSchema: ")[1].split("\n")[0]
     assert "Gb_i" not in read_schema and "T2m" not in read_schema
+
+
+def test_dataset_choice_reuses_the_facts_shuffle(spark, data_dir):
+    df = hourly_jobs.best_orientation(spark, f"{data_dir}/sf0.01")
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "ReusedExchange" in final
+    assert final.count("FileScan parquet") == 1
