@@ -36,3 +36,9 @@ def stream_source(spark: SparkSession, path: str) -> str:
         parent, name = path.rstrip("/").rsplit("/", 1)
         return f"{parent}/{{{name}}}"
     return path
+
+
+def remove_tree(spark: SparkSession, path: str) -> None:
+    """Deletes a folder this process created (callers pass only their own)."""
+    fs, p = _fs_and_path(spark, path)
+    fs.delete(p, True)
