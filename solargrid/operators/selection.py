@@ -41,28 +41,31 @@ def best_orientation(annual: DataFrame) -> DataFrame:
     )
 
 
-def reference_orientation(annual: DataFrame, best: DataFrame, overrides: DataFrame) -> DataFrame:
+def reference_orientation(annual: DataFrame, overrides: DataFrame) -> DataFrame:
     """Per site, the user's override when both angles are given, else the best.
 
-    An override is taken as stored, not snapped. An override whose
-    orientation has no row in ``annual`` fails the job: the check is part of
-    the ``tilt`` expression so no projection can prune it away.
+    ``annual`` holds the annual statistics of one dataset per site. An
+    override is taken as stored, not snapped. One aggregate per site finds
+    both the best cell (largest non-NaN mean; ties lowest tilt, then lowest
+    azimuth) and whether the override cell has a row. An override without a
+    row fails the job; the check sits in the ``tilt`` expression so no
+    projection can prune it away.
     """
-    sites = annual.select("site_id", "dataset_id").distinct()
     chosen = overrides.where(F.col("tilt").isNotNull() & F.col("azimuth").isNotNull()).select(
         "site_id", F.col("tilt").alias("o_tilt"), F.col("azimuth").alias("o_azimuth")
     )
-    available = annual.select(
-        "site_id", "dataset_id", F.col("tilt").alias("o_tilt"), F.col("azimuth").alias("o_azimuth"), F.lit(True).alias("_has")
-    )
-    b = best.select("site_id", F.col("tilt").alias("b_tilt"), F.col("azimuth").alias("b_azimuth"))
-    joined = (
-        sites.join(chosen, "site_id", "left")
-        .join(available, ["site_id", "dataset_id", "o_tilt", "o_azimuth"], "left")
-        .join(b, "site_id", "left")
+    rows = annual.join(chosen, "site_id", "left")
+    mean = F.col("E_y_mean")
+    order = F.when(not_nan(mean), F.struct(-mean, F.col("tilt"), F.col("azimuth")))
+    at_override = (F.col("tilt") == F.col("o_tilt")) & (F.col("azimuth") == F.col("o_azimuth"))
+    per_site = rows.groupBy("site_id", "dataset_id").agg(
+        F.min_by(F.struct("tilt", "azimuth"), order).alias("_best"),
+        F.max(F.coalesce(at_override, F.lit(False))).alias("_has_cell"),
+        F.max("o_tilt").alias("o_tilt"),
+        F.max("o_azimuth").alias("o_azimuth"),
     )
     has_override = F.col("o_tilt").isNotNull()
-    missing = has_override & F.col("_has").isNull()
+    missing = has_override & ~F.col("_has_cell")
     message = F.concat(
         F.lit("override orientation has no annual statistics: site "),
         F.col("site_id"),
@@ -71,12 +74,16 @@ def reference_orientation(annual: DataFrame, best: DataFrame, overrides: DataFra
         F.lit(" azimuth "),
         F.col("o_azimuth").cast("string"),
     )
-    tilt = F.when(missing, F.raise_error(message).cast("int")).when(has_override, F.col("o_tilt")).otherwise(F.col("b_tilt"))
-    return joined.select(
+    tilt = (
+        F.when(missing, F.raise_error(message).cast("int"))
+        .when(has_override, F.col("o_tilt"))
+        .otherwise(F.col("_best.tilt"))
+    )
+    return per_site.select(
         "site_id",
         "dataset_id",
         tilt.alias("tilt"),
-        F.when(has_override, F.col("o_azimuth")).otherwise(F.col("b_azimuth")).alias("azimuth"),
+        F.when(has_override, F.col("o_azimuth")).otherwise(F.col("_best.azimuth")).alias("azimuth"),
         F.when(has_override, F.lit("override")).otherwise(F.lit("optimum")).alias("source"),
     )
 

@@ -94,7 +94,7 @@ class HourlyAnalysis:
         return selection.best_orientation(self.chosen(self.annual_stats))
 
     def reference_orientation(self, overrides: DataFrame) -> DataFrame:
-        return selection.reference_orientation(self.chosen(self.annual_stats), self.best_orientation, overrides)
+        return selection.reference_orientation(self.chosen(self.annual_stats), overrides)
 
 
 class StoredStatistics:

@@ -121,14 +121,12 @@ def reference_orientation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reference_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     analysis = _analysis(spark, tables_dir)
-    return compare.reference_profile(analysis.chosen(analysis.diurnal_profile), _reference(spark, tables_dir, analysis))
+    return compare.reference_profile(analysis.diurnal_profile, _reference(spark, tables_dir, analysis))
 
 
 def reference_profile_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     analysis = _analysis(spark, tables_dir)
-    return compare.reference_profile_by_month(
-        analysis.chosen(analysis.diurnal_by_month), _reference(spark, tables_dir, analysis)
-    )
+    return compare.reference_profile_by_month(analysis.diurnal_by_month, _reference(spark, tables_dir, analysis))
 
 
 def orientation_peak_power(spark: SparkSession, tables_dir: str) -> DataFrame:

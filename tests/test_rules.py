@@ -127,11 +127,41 @@ def test_pivot_puts_cells_in_columns(spark):
 
 
 def test_reference_orientation_fails_on_override_without_data(spark):
-    annual = spark.createDataFrame([("s", 1, 30, 0, 2, 10.0, 1.0)], ANNUAL)
-    best = selection.best_orientation(annual)
+    annual = spark.createDataFrame([("s", 1, 30, 0, 2, 10.0, 1.0), ("s", 1, 60, 0, 2, 12.0, 1.0)], ANNUAL)
     overrides = spark.createDataFrame([("s", 45, 0)], "site_id string, tilt int, azimuth int")
     with pytest.raises(Exception, match="override orientation has no annual statistics"):
-        selection.reference_orientation(annual, best, overrides).collect()
+        selection.reference_orientation(annual, overrides).collect()
     half = spark.createDataFrame([("s", 45, None)], "site_id string, tilt int, azimuth int")
-    r = selection.reference_orientation(annual, best, half).collect()[0]
-    assert (r.tilt, r.azimuth, r.source) == (30, 0, "optimum")
+    r = selection.reference_orientation(annual, half).collect()[0]
+    assert (r.tilt, r.azimuth, r.source) == (60, 0, "optimum")
+    given = spark.createDataFrame([("s", 30, 0)], "site_id string, tilt int, azimuth int")
+    r = selection.reference_orientation(annual, given).collect()[0]
+    assert (r.tilt, r.azimuth, r.source) == (30, 0, "override")
+
+
+def test_doubling_capacity_doubles_plant_mean_and_spread(spark):
+    profile = spark.createDataFrame(
+        [("s", 1, 30, 0, h, 100.0 + h, 10.0 + h, 0.0, 0.0) for h in range(24)], PROFILE
+    )
+    one = spark.createDataFrame([(1, 9, "s", "a", 4, 0.5, 30.0, 0.0)], STRINGS)
+    two = spark.createDataFrame([(1, 9, "s", "a", 8, 0.5, 30.0, 0.0)], STRINGS)
+    a = {r.hour: r for r in plant.plant_diurnal(plant.prepare_strings(one), profile).collect()}
+    b = {r.hour: r for r in plant.plant_diurnal(plant.prepare_strings(two), profile).collect()}
+    assert all(b[h].P_mean == pytest.approx(2 * a[h].P_mean) and b[h].P_std == pytest.approx(2 * a[h].P_std) for h in range(24))
+
+
+def test_adding_a_site_leaves_other_sites_unchanged(spark, data_dir):
+    from solargrid.plans.analysis import HourlyAnalysis
+    from solargrid.sources.hourly import conform_hourly
+    from solargrid.sources.tables import read_table
+
+    raw = read_table(spark, f"{data_dir}/sf0.001", "pv_hourly")
+    sites = [r.site_id for r in raw.select("site_id").distinct().collect()]
+    kept = raw.where(F.col("site_id") != sites[0])
+
+    def best(df):
+        rows = HourlyAnalysis(conform_hourly(df, ["P"])).best_orientation.collect()
+        return {r.site_id: (r.dataset_id, r.tilt, r.azimuth, round(r.E_y_mean, 9)) for r in rows}
+
+    with_all, without = best(raw), best(kept)
+    assert all(with_all[s] == without[s] for s in without)
