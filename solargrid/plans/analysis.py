@@ -98,7 +98,12 @@ class HourlyAnalysis:
 
 
 class StoredStatistics:
-    """The five statistics tables read back from a folder written earlier."""
+    """The statistics tables written by the analysis job, read back.
+
+    Offers the same tables and choices as ``HourlyAnalysis``, so reports
+    (plants, reference profiles, comparisons) can run from the stored tables
+    without touching the facts again.
+    """
 
     NAMES = ("annual_stats", "monthly_stats", "daily_stats", "diurnal_profile", "diurnal_by_month")
 
@@ -109,9 +114,37 @@ class StoredStatistics:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{name}")
 
+    @property
+    def annual_stats(self) -> DataFrame:
+        return self.table("annual_stats")
+
+    @property
+    def monthly_stats(self) -> DataFrame:
+        return self.table("monthly_stats")
+
+    @property
+    def daily_stats(self) -> DataFrame:
+        return self.table("daily_stats")
+
+    @property
+    def diurnal_profile(self) -> DataFrame:
+        return self.table("diurnal_profile")
+
+    @property
+    def diurnal_by_month(self) -> DataFrame:
+        return self.table("diurnal_by_month")
+
+    @property
     def most_complete_dataset(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/most_complete_dataset")
+        return self.table("most_complete_dataset")
 
-    def chosen(self, name: str) -> DataFrame:
-        return selection.in_datasets(self.table(name), self.most_complete_dataset())
+    def chosen(self, table: DataFrame) -> DataFrame:
+        """Rows of ``table`` in each site's most complete dataset."""
+        return selection.in_datasets(table, self.most_complete_dataset)
 
+    @property
+    def best_orientation(self) -> DataFrame:
+        return selection.best_orientation(self.chosen(self.annual_stats))
+
+    def reference_orientation(self, overrides: DataFrame) -> DataFrame:
+        return selection.reference_orientation(self.chosen(self.annual_stats), overrides)
