@@ -10,6 +10,7 @@ from solargrid.plans.analysis import HourlyAnalysis
 from solargrid.session import new_run_dir
 from solargrid.sources import yield_cache, yield_payloads
 from solargrid.sources.tables import read_table
+from solargrid.sources.yield_store import YieldStore, load_yield_payloads
 
 
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -17,7 +18,18 @@ def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_yield_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Good answers, one per run and orientation (latest request wins)."""
+    """Loads all answers into a fresh yield store and returns its summary.
+
+    The summary holds the good answers, one per run and orientation (latest
+    request wins); failed answers go to the store's quarantine.
+    """
+    store = YieldStore(new_run_dir(spark, "ingest_yield_payloads"))
+    load_yield_payloads(spark, read_table(spark, tables_dir, "yield_payloads"), store)
+    return store.read_summary(spark)
+
+
+def yield_summary_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Good answers, one per run and orientation, computed without writing."""
     return yield_payloads.yield_summary(_parsed(spark, tables_dir))
 
 
@@ -26,7 +38,7 @@ def yield_payload_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def yield_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return yield_payloads.yield_wide(ingest_yield_payloads(spark, tables_dir))
+    return yield_payloads.yield_wide(yield_summary_table(spark, tables_dir))
 
 
 def _runs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,7 +61,7 @@ def yield_ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def yield_surface_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Annual and monthly yield surfaces of each site's newest run."""
-    summary = ingest_yield_payloads(spark, tables_dir)
+    summary = yield_summary_table(spark, tables_dir)
     latest = selection.latest_yield_run(_runs(spark, tables_dir))
     return surfaces.yield_surfaces(summary, latest)
 
@@ -103,7 +115,7 @@ def seasonal_balance_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def yield_hourly_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Service yield against the energy summed from hourly series."""
-    service = ingest_yield_payloads(spark, tables_dir).select(
+    service = yield_summary_table(spark, tables_dir).select(
         "site_id", "year", "tilt", "azimuth", "run_id", F.col("E_y").alias("E_y_service")
     )
     hourly = HourlyAnalysis.from_tables(spark, tables_dir).yearly.select(

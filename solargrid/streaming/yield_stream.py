@@ -3,44 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from solargrid.functions.ranking import pick_one
 from solargrid.session import new_run_dir
 from solargrid.sources.files import stream_source
-from solargrid.sources.table_merge import merge_into
 from solargrid.sources.tables import YIELD_PAYLOADS_DDL, table_path
-from solargrid.sources.yield_payloads import REQUEST_KEY, SUMMARY_COLUMNS, parse_payloads
-
-# The summary keeps the request that produced each row, so a later batch
-# can tell whether its answer is newer.
-STORED_SUMMARY = [*SUMMARY_COLUMNS, "requested_at", "request_id"]
-
-
-def _latest_answer(df: DataFrame) -> DataFrame:
-    keep = [c for c in STORED_SUMMARY if c not in REQUEST_KEY]
-    return pick_one(df, REQUEST_KEY, [F.col("requested_at"), -F.col("request_id")], keep, largest=True)
+from solargrid.sources.yield_store import YieldStore, load_yield_payloads
 
 
 def run_yield_stream(
-    spark: SparkSession, source: str, root: str, checkpoint: str, max_files_per_trigger: int = 1
+    spark: SparkSession, source: str, store: YieldStore, checkpoint: str, max_files_per_trigger: int = 1
 ) -> None:
-    """Upserts good answers into ``root/summary``; quarantines the others."""
+    """Upserts good answers into the store's summary; quarantines the others."""
     stream = (
         spark.readStream.schema(YIELD_PAYLOADS_DDL).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
     )
-
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
-        session = batch.sparkSession
-        parsed = parse_payloads(batch).persist()
-        good = parsed.where(F.col("good")).select(*STORED_SUMMARY)
-        merge_into(session, good, f"{root}/summary", ["site_id"], _latest_answer)
-        failed = batch.join(parsed.where(~F.col("good")).select("request_id"), "request_id", "left_semi")
-        merge_into(session, failed, f"{root}/quarantine", ["site_id"], lambda df: df.dropDuplicates(["request_id"]))
-        parsed.unpersist()
-
     query = (
-        stream.writeStream.foreachBatch(upsert)
+        stream.writeStream.foreachBatch(lambda batch, _batch_id: load_yield_payloads(batch.sparkSession, batch, store))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -50,5 +28,6 @@ def run_yield_stream(
 
 def stream_yield_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_run_dir(spark, "stream_yield_ingest")
-    run_yield_stream(spark, stream_source(spark, table_path(tables_dir, "yield_payloads")), root, f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/summary").select(*SUMMARY_COLUMNS)
+    store = YieldStore(f"{root}/store")
+    run_yield_stream(spark, stream_source(spark, table_path(tables_dir, "yield_payloads")), store, f"{root}/checkpoint")
+    return store.read_summary(spark)
