@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from solargrid.functions.numeric import lower_band, percent_of, upper_band
 from solargrid.operators import compare, requests, selection
+from solargrid.operators import self_consumption as selfuse
 from solargrid.plans.analysis import HourlyAnalysis
 from solargrid.sources.hourly import FACT_COLUMNS, conform_hourly, hourly_rejects as reject_rows
 from solargrid.sources.tables import read_table
@@ -170,3 +171,44 @@ def select_orientation(spark: SparkSession, tables_dir: str, tilt: int = 35, azi
 def series_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     facts = conform_hourly(read_table(spark, tables_dir, "pv_hourly"), ["P"])
     return requests.series_completeness(facts, read_table(spark, tables_dir, "pv_datasets"))
+
+
+def self_consumption_scores(
+    spark: SparkSession,
+    tables_dir: str,
+    shape=selfuse.HOUSEHOLD_LOAD_SHAPE,
+    annual_kwh: float = selfuse.ANNUAL_LOAD_KWH_PER_KWP,
+    utc_offset_hours: int = selfuse.UTC_OFFSET_HOURS,
+) -> DataFrame:
+    """Every series scored by the energy a household uses of its output.
+
+    The load is ``shape`` (24 weights, local hours) scaled to ``annual_kwh``
+    per kWp of the dataset's system; the table behind a self-consumption
+    heatmap of each dataset.
+    """
+    facts = _analysis(spark, tables_dir).facts
+    datasets = read_table(spark, tables_dir, "pv_datasets")
+    yearly = selfuse.yearly_self_consumption(facts, datasets, shape, annual_kwh, utc_offset_hours)
+    scores = selfuse.self_consumption_scores(yearly)
+    return scores.select(
+        *SERIES, "n_years", "self_kwh_mean", "self_kwh_std", "produced_kwh_mean", "load_kwh_mean",
+        "self_consumption_pct", "self_sufficiency_pct",
+    )
+
+
+def self_consumption_optimum(
+    spark: SparkSession,
+    tables_dir: str,
+    shape=selfuse.HOUSEHOLD_LOAD_SHAPE,
+    annual_kwh: float = selfuse.ANNUAL_LOAD_KWH_PER_KWP,
+    utc_offset_hours: int = selfuse.UTC_OFFSET_HOURS,
+) -> DataFrame:
+    """Per site: the orientation whose output best covers a household's load.
+
+    Scored in each site's most complete dataset, next to the yield optimum
+    and the gain in self-consumed energy over it.
+    """
+    analysis = _analysis(spark, tables_dir)
+    datasets = read_table(spark, tables_dir, "pv_datasets")
+    yearly = selfuse.yearly_self_consumption(analysis.facts, datasets, shape, annual_kwh, utc_offset_hours)
+    return selfuse.self_consumption_optimum(analysis.chosen(selfuse.self_consumption_scores(yearly)))
