@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from solargrid.functions.numeric import lower_band, percent_of, upper_band
 from solargrid.operators import compare, requests, selection
+from solargrid.operators import output_timing as timing
 from solargrid.operators import self_consumption as selfuse
 from solargrid.plans.analysis import HourlyAnalysis
 from solargrid.sources.hourly import FACT_COLUMNS, conform_hourly, hourly_rejects as reject_rows
@@ -212,3 +213,23 @@ def self_consumption_optimum(
     datasets = read_table(spark, tables_dir, "pv_datasets")
     yearly = selfuse.yearly_self_consumption(analysis.facts, datasets, shape, annual_kwh, utc_offset_hours)
     return selfuse.self_consumption_optimum(analysis.chosen(selfuse.self_consumption_scores(yearly)))
+
+
+def output_timing(spark: SparkSession, tables_dir: str, utc_offset_hours: int = selfuse.UTC_OFFSET_HOURS) -> DataFrame:
+    """Per series: when in the (local) day it produces and how evenly."""
+    profile = _analysis(spark, tables_dir).diurnal_profile
+    return timing.output_timing(profile, utc_offset_hours).select(
+        *SERIES, "centroid_hour", "spread_hours", "peak_hour_share"
+    )
+
+
+def most_even_output(spark: SparkSession, tables_dir: str, utc_offset_hours: int = selfuse.UTC_OFFSET_HOURS) -> DataFrame:
+    """Per site: the orientation spreading its output over the widest day.
+
+    For loads that run all day (a heat pump), with the yield it gives up
+    against the site's best orientation; in each site's most complete
+    dataset.
+    """
+    analysis = _analysis(spark, tables_dir)
+    spread = timing.output_timing(analysis.chosen(analysis.diurnal_profile), utc_offset_hours)
+    return timing.most_even_output(spread, analysis.chosen(analysis.annual_stats))
