@@ -9,10 +9,11 @@ The load is a daily shape of 24 relative weights in local time, scaled to an
 annual consumption per installed kWp and then to the size of the dataset's
 system (``P`` is in W for the dataset's ``peakpower``). The hourly stamps are
 in UTC (as the source service writes them), so each stamp is moved by
-``utc_offset_hours`` before the shape is looked up. With a load larger than the panel's output in
-every hour the household uses all of it and the best orientation is simply the
-highest-yield one; sizing the load to about the annual yield is what makes
-morning and evening output worth more than the midday peak.
+``utc_offset_hours`` before the shape is looked up. With a load larger than
+the panel's output in every hour the household uses all of it and the best
+orientation is simply the highest-yield one; sizing the load to about the
+annual yield is what makes morning and evening output worth more than the
+midday peak.
 """
 
 from __future__ import annotations
