@@ -9,9 +9,10 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from solargrid.operators import selection, stats
-from solargrid.sources.hourly import conform_hourly
+from solargrid.sources.hourly import SERIES_KEY, conform_hourly
 from solargrid.sources.tables import read_table
 
 
@@ -19,11 +20,18 @@ from solargrid.sources.tables import read_table
 ANALYSED_MEASURES = ["P"]
 
 
+def staging_path(folder: str) -> str:
+    """Where ``HourlyAnalysis.staged`` writes the facts and dataset choice."""
+    return f"{folder.rstrip('/')}/staged"
+
+
 class HourlyAnalysis:
     """Energy, statistics and dataset choice derived from one facts frame."""
 
-    def __init__(self, facts: DataFrame):
+    def __init__(self, facts: DataFrame, dataset_choice: DataFrame | None = None):
+        """``dataset_choice``, when given, is a stored most complete dataset per site."""
         self.facts = facts
+        self._dataset_choice = dataset_choice
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str) -> HourlyAnalysis:
@@ -41,6 +49,30 @@ class HourlyAnalysis:
         facts = spark.read.parquet(facts_path).select("site_id", "dataset_id", "tilt", "azimuth", "time", *ANALYSED_MEASURES)
         return cls(facts)
 
+    @classmethod
+    def staged(cls, spark: SparkSession, facts: DataFrame, folder: str) -> HourlyAnalysis:
+        """Analysis over ``facts`` written once as Parquet below ``folder``.
+
+        For jobs that derive several tables from the same facts: the facts
+        are de-duplicated once and stored in the run's shared folder, each
+        table then reads the stored copy (partial aggregation, no
+        de-duplicating shuffle) and the lineage to the raw rows is cut, so a
+        lost executor costs a re-read instead of a recomputation. Unlike a
+        cached copy, the facts hold no executor memory or local disk. The
+        dataset choice every per-site table joins is stored too (one key-only
+        count per dataset), so it is computed once. The caller removes
+        ``staging_path(folder)`` when its outputs are written.
+        """
+        root = staging_path(folder)
+        facts.select(*SERIES_KEY, "time", *ANALYSED_MEASURES).write.mode("overwrite").parquet(f"{root}/facts")
+        stored = spark.read.parquet(f"{root}/facts")
+        rows = stored.groupBy("site_id", "dataset_id").agg(F.count(F.lit(1)).alias("n_rows"))
+        selection.most_complete_dataset(rows).write.mode("overwrite").parquet(f"{root}/dataset_choice")
+        return cls(
+            stored.select(*SERIES_KEY, "time", *ANALYSED_MEASURES),
+            spark.read.parquet(f"{root}/dataset_choice"),
+        )
+
     @cached_property
     def yearly_counts(self) -> DataFrame:
         return stats.period_energy(self.facts, "year", with_counts=True)
@@ -83,6 +115,8 @@ class HourlyAnalysis:
 
     @cached_property
     def most_complete_dataset(self) -> DataFrame:
+        if self._dataset_choice is not None:
+            return self._dataset_choice
         return selection.most_complete_dataset(stats.dataset_rows(self.yearly_counts))
 
     def chosen(self, table: DataFrame) -> DataFrame:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from solargrid.functions.grid import AZIMUTH_AXIS
 from solargrid.operators import surfaces
-from solargrid.plans.analysis import HourlyAnalysis
+from solargrid.plans.analysis import HourlyAnalysis, staging_path
 from solargrid.plans.yield_jobs import statistics_surface_table, yield_surface_table
 from solargrid.session import new_run_dir
+from solargrid.sources.files import remove_tree
 from solargrid.sources import csv_files
 
 COLUMN_OF = {a: surfaces.azimuth_column(a) for a in AZIMUTH_AXIS.values()}
@@ -96,9 +97,9 @@ def export_report(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def export_statistics_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     out_dir = new_run_dir(spark, "export_statistics_csv")
-    facts = HourlyAnalysis.from_tables(spark, tables_dir).facts.persist()
-    write_statistics_exports(HourlyAnalysis(facts), out_dir)
-    facts.unpersist()
+    facts = HourlyAnalysis.from_tables(spark, tables_dir).facts
+    write_statistics_exports(HourlyAnalysis.staged(spark, facts, out_dir), out_dir)
+    remove_tree(spark, staging_path(out_dir))
     return export_report(spark, out_dir)
 
 

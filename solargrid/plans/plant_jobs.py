@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solargrid.operators import plant
-from solargrid.plans.analysis import HourlyAnalysis
+from solargrid.plans.analysis import HourlyAnalysis, staging_path
 from solargrid.session import new_run_dir
+from solargrid.sources.files import remove_tree
 from solargrid.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -116,7 +117,7 @@ def run_plant_report(spark: SparkSession, strings: DataFrame, analysis: HourlyAn
 def plant_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole plant job for every plant in one run."""
     out_dir = new_run_dir(spark, "plant_report_job")
-    facts = HourlyAnalysis.from_tables(spark, tables_dir).facts.persist()
-    report = run_plant_report(spark, _strings(spark, tables_dir), HourlyAnalysis(facts), out_dir)
-    facts.unpersist()
+    facts = HourlyAnalysis.from_tables(spark, tables_dir).facts
+    report = run_plant_report(spark, _strings(spark, tables_dir), HourlyAnalysis.staged(spark, facts, out_dir), out_dir)
+    remove_tree(spark, staging_path(out_dir))
     return report
