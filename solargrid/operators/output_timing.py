@@ -8,7 +8,8 @@ mean power is read as a distribution of the day's energy over the clock:
   or evening production at a glance;
 * ``spread_hours``: the energy-weighted standard deviation of the hour, the
   width of the production day; wider means a more even daily utilisation;
-* ``peak_hour_share``: the share of the day's energy in the strongest hour.
+* ``peak_hour_share``: the share of the day's energy in the strongest hour;
+* ``daily_kwh``: the mean energy of a day, the sum of the hourly means.
 
 Hours are taken at their stamps' hour, moved by ``utc_offset_hours`` to the
 local clock on a 0-23 line (output never spans local midnight at ordinary
@@ -25,7 +26,7 @@ from solargrid.sources.hourly import SERIES_KEY
 
 
 def output_timing(diurnal_profile: DataFrame, utc_offset_hours: int = 1) -> DataFrame:
-    """Per series: centroid hour, spread in hours and peak-hour share.
+    """Per series: centroid hour, spread in hours, peak-hour share, daily energy.
 
     ``diurnal_profile`` holds ``P_mean`` per series and hour. One aggregate
     over the 24 rows of a series gives the first and second moments; the
@@ -48,23 +49,23 @@ def output_timing(diurnal_profile: DataFrame, utc_offset_hours: int = 1) -> Data
         centroid.alias("centroid_hour"),
         F.sqrt(F.when(variance < 0, F.lit(0.0)).otherwise(variance)).alias("spread_hours"),
         ratio(F.col("_peak"), energy).alias("peak_hour_share"),
+        (F.col("_s0") / F.lit(1000.0)).alias("daily_kwh"),
     )
 
 
-def most_even_output(timing: DataFrame, annual: DataFrame) -> DataFrame:
+def most_even_output(timing: DataFrame) -> DataFrame:
     """Per site: the orientation with the widest production day.
 
-    ``timing`` and ``annual`` hold one dataset per site. Ties go to the
-    lowest tilt, then the lowest azimuth. The yield of that orientation is
-    set against the site's best mean annual yield, the price of the even
-    day in energy.
+    ``timing`` holds one dataset per site. Ties go to the lowest tilt, then
+    the lowest azimuth. The daily energy of that orientation is set against
+    the site's best daily energy, the price of the even day. Both come from
+    the same hour-of-day profile, so one aggregate per site answers it.
     """
-    rows = timing.join(annual.select(*SERIES_KEY, "E_y_mean"), SERIES_KEY, "left")
-    spread, mean = F.col("spread_hours"), F.col("E_y_mean")
-    row = F.struct("tilt", "azimuth", "centroid_hour", "spread_hours", "peak_hour_share", "E_y_mean")
-    per_site = rows.groupBy("site_id", "dataset_id").agg(
+    spread, energy = F.col("spread_hours"), F.col("daily_kwh")
+    row = F.struct("tilt", "azimuth", "centroid_hour", "spread_hours", "peak_hour_share", "daily_kwh")
+    per_site = timing.groupBy("site_id", "dataset_id").agg(
         F.min_by(row, F.when(not_nan(spread), F.struct(-spread, F.col("tilt"), F.col("azimuth")))).alias("_even"),
-        F.max(F.when(not_nan(mean), mean)).alias("best_E_y_mean"),
+        F.max(F.when(not_nan(energy), energy)).alias("best_daily_kwh"),
     )
     even = F.col("_even")
     return per_site.where(even.isNotNull()).select(
@@ -75,7 +76,7 @@ def most_even_output(timing: DataFrame, annual: DataFrame) -> DataFrame:
         even["centroid_hour"].alias("centroid_hour"),
         even["spread_hours"].alias("spread_hours"),
         even["peak_hour_share"].alias("peak_hour_share"),
-        even["E_y_mean"].alias("E_y_mean"),
-        "best_E_y_mean",
-        (F.lit(100.0) - percent_of(even["E_y_mean"], F.col("best_E_y_mean"))).alias("yield_loss_pct"),
+        even["daily_kwh"].alias("daily_kwh"),
+        "best_daily_kwh",
+        (F.lit(100.0) - percent_of(even["daily_kwh"], F.col("best_daily_kwh"))).alias("yield_loss_pct"),
     )

@@ -219,17 +219,16 @@ def output_timing(spark: SparkSession, tables_dir: str, utc_offset_hours: int =
     """Per series: when in the (local) day it produces and how evenly."""
     profile = _analysis(spark, tables_dir).diurnal_profile
     return timing.output_timing(profile, utc_offset_hours).select(
-        *SERIES, "centroid_hour", "spread_hours", "peak_hour_share"
+        *SERIES, "centroid_hour", "spread_hours", "peak_hour_share", "daily_kwh"
     )
 
 
 def most_even_output(spark: SparkSession, tables_dir: str, utc_offset_hours: int = selfuse.UTC_OFFSET_HOURS) -> DataFrame:
     """Per site: the orientation spreading its output over the widest day.
 
-    For loads that run all day (a heat pump), with the yield it gives up
-    against the site's best orientation; in each site's most complete
+    For loads that run all day (a heat pump), with the daily energy it gives
+    up against the site's best orientation; in each site's most complete
     dataset.
     """
     analysis = _analysis(spark, tables_dir)
-    spread = timing.output_timing(analysis.chosen(analysis.diurnal_profile), utc_offset_hours)
-    return timing.most_even_output(spread, analysis.chosen(analysis.annual_stats))
+    return timing.most_even_output(timing.output_timing(analysis.chosen(analysis.diurnal_profile), utc_offset_hours))

@@ -27,14 +27,10 @@ timing AS (
     SELECT site_id, dataset_id, tilt, azimuth,
            CASE WHEN s0 > 0 THEN s1 / s0 END AS centroid_hour,
            sqrt(CASE WHEN s0 > 0 THEN greatest(s2 / s0 - (s1 / s0) * (s1 / s0), 0.0) END) AS spread_hours,
-           CASE WHEN s0 > 0 THEN peak / s0 END AS peak_hour_share
+           CASE WHEN s0 > 0 THEN peak / s0 END AS peak_hour_share,
+           s0 / 1000.0 AS daily_kwh
     FROM moments
 ),
-annual AS (
-    SELECT site_id, dataset_id, tilt, azimuth, AVG(E_y) AS E_y_mean
-    FROM (SELECT site_id, dataset_id, tilt, azimuth, year(time) AS year, SUM(P) / 1000.0 AS E_y FROM facts GROUP BY ALL)
-    WHERE E_y IS NOT NULL GROUP BY ALL
-),
 -- Each site's most complete dataset: most facts, a tie to the smaller id.
 dataset_rows AS (
     SELECT site_id, dataset_id, COUNT(*) AS n_rows FROM facts GROUP BY ALL
@@ -44,12 +40,9 @@ mcd AS (
         SELECT *, row_number() OVER (PARTITION BY site_id ORDER BY n_rows DESC, dataset_id) AS rn FROM dataset_rows
     ) WHERE rn = 1
 ),
-rows AS (
-    SELECT t.*, a.E_y_mean FROM timing t JOIN mcd USING (site_id, dataset_id)
-    LEFT JOIN annual a USING (site_id, dataset_id, tilt, azimuth)
-),
+rows AS (SELECT t.* FROM timing t JOIN mcd USING (site_id, dataset_id)),
 best AS (
-    SELECT site_id, dataset_id, MAX(E_y_mean) FILTER (WHERE NOT isnan(E_y_mean)) AS best_E_y_mean FROM rows GROUP BY ALL
+    SELECT site_id, dataset_id, MAX(daily_kwh) FILTER (WHERE NOT isnan(daily_kwh)) AS best_daily_kwh FROM rows GROUP BY ALL
 ),
 even AS (
     SELECT * EXCLUDE (rn) FROM (
@@ -57,7 +50,7 @@ even AS (
         FROM rows WHERE spread_hours IS NOT NULL AND NOT isnan(spread_hours)
     ) WHERE rn = 1
 )
-SELECT e.site_id, e.dataset_id, e.tilt, e.azimuth, e.centroid_hour, e.spread_hours, e.peak_hour_share, e.E_y_mean,
-       b.best_E_y_mean,
-       100.0 - CASE WHEN b.best_E_y_mean <> 0 THEN e.E_y_mean / b.best_E_y_mean * 100.0 END AS yield_loss_pct
+SELECT e.site_id, e.dataset_id, e.tilt, e.azimuth, e.centroid_hour, e.spread_hours, e.peak_hour_share, e.daily_kwh,
+       b.best_daily_kwh,
+       100.0 - CASE WHEN b.best_daily_kwh <> 0 THEN e.daily_kwh / b.best_daily_kwh * 100.0 END AS yield_loss_pct
 FROM even e JOIN best b USING (site_id, dataset_id)

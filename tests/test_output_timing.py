@@ -5,7 +5,6 @@ import pytest
 from solargrid.operators import output_timing as timing
 
 PROFILE_SCHEMA = "site_id string, dataset_id bigint, tilt int, azimuth int, hour int, P_mean double"
-ANNUAL_SCHEMA = "site_id string, dataset_id bigint, tilt int, azimuth int, E_y_mean double"
 
 
 def _profile_rows():
@@ -34,6 +33,7 @@ def test_two_equal_hours(moments):
     assert r.centroid_hour == pytest.approx(12.0)
     assert r.spread_hours == pytest.approx(1.0)
     assert r.peak_hour_share == pytest.approx(0.5)
+    assert r.daily_kwh == pytest.approx(0.2)
 
 
 def test_single_hour_has_no_spread(moments):
@@ -57,14 +57,17 @@ def test_no_energy_gives_null_moments(moments):
 
 
 def test_most_even_output_prices_the_choice(spark):
-    profile = spark.createDataFrame(_profile_rows(), PROFILE_SCHEMA)
-    annual = spark.createDataFrame(
-        [("s", 1, 35, 0, 1000.0), ("s", 1, 35, -90, 800.0), ("s", 1, 35, 90, 750.0), ("s", 1, 90, 180, 0.0)],
-        ANNUAL_SCHEMA,
-    )
-    rows = timing.most_even_output(timing.output_timing(profile, 1), annual).collect()
-    assert len(rows) == 1
-    r = rows[0]
+    # Without its hour 16 the split series holds 0.3 kWh at local 9 and 13
+    # (spread about 1.9 h); east gets a second hour and holds 0.6 kWh at local
+    # 7 and 8 (spread 0.5 h); south 0.2 kWh (spread 1 h). The widest day is
+    # the split one, at half the best daily energy.
+    rows = [r for r in _profile_rows() if not (r[2:4] == (35, 90) and r[4] == 16)]
+    rows += [("s", 1, 35, -90, 7, 300.0)]
+    profile = spark.createDataFrame(rows, PROFILE_SCHEMA)
+    got = timing.most_even_output(timing.output_timing(profile, 1)).collect()
+    assert len(got) == 1
+    r = got[0]
     assert (r.tilt, r.azimuth) == (35, 90)
-    assert r.best_E_y_mean == pytest.approx(1000.0)
-    assert r.yield_loss_pct == pytest.approx(25.0)
+    assert r.daily_kwh == pytest.approx(0.3)
+    assert r.best_daily_kwh == pytest.approx(0.6)
+    assert r.yield_loss_pct == pytest.approx(50.0)
