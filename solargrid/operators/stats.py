@@ -71,6 +71,23 @@ def annual_stats(yearly: DataFrame) -> DataFrame:
     return _across_years(yearly, "E_y", [], "E_y")
 
 
+def annual_stats_with_counts(yearly_counts: DataFrame) -> DataFrame:
+    """Annual statistics per series with ``n_facts``, its facts over all years.
+
+    A series whose yearly totals are all null keeps a row (``n_years`` 0,
+    null mean), so summing ``n_facts`` per dataset counts every fact; the
+    dataset choice and the choices made within it can then come from this
+    one table.
+    """
+    v = F.col("E_y")
+    return yearly_counts.groupBy(*SERIES_KEY).agg(
+        F.sum("n_facts").cast("bigint").alias("n_facts"),
+        F.count(v).alias("n_years"),
+        F.avg(v).alias("E_y_mean"),
+        sample_std(v).alias("E_y_std"),
+    )
+
+
 def monthly_stats(monthly: DataFrame) -> DataFrame:
     """Mean and std across years of each calendar month's total per series."""
     return _across_years(monthly, "E_m", ["month"], "E_m")

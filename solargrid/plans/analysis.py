@@ -123,12 +123,26 @@ class HourlyAnalysis:
         """Rows of ``table`` in each site's most complete dataset."""
         return selection.in_datasets(table, self.most_complete_dataset)
 
+    @cached_property
+    def annual_counts(self) -> DataFrame:
+        """Annual statistics of every series with its number of facts.
+
+        Choices within each site's most complete dataset (best and reference
+        orientation, best-to-worst ratio) reduce this one table, so the facts
+        are aggregated once for them.
+        """
+        return stats.annual_stats_with_counts(self.yearly_counts)
+
     @cached_property
     def best_orientation(self) -> DataFrame:
-        return selection.best_orientation(self.chosen(self.annual_stats))
+        return selection.best_orientation(self.annual_counts)
 
     def reference_orientation(self, overrides: DataFrame) -> DataFrame:
-        return selection.reference_orientation(self.chosen(self.annual_stats), overrides)
+        return selection.reference_orientation(self.annual_counts, overrides)
+
+    @cached_property
+    def best_worst_ratio(self) -> DataFrame:
+        return selection.best_worst_ratio(self.annual_counts)
 
 
 class StoredStatistics:

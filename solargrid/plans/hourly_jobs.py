@@ -158,7 +158,7 @@ def compare_orientations_monthly(spark: SparkSession, tables_dir: str) -> DataFr
 
 def best_worst_yield_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     analysis = _analysis(spark, tables_dir)
-    return selection.best_worst_ratio(analysis.chosen(analysis.annual_stats)).select(
+    return analysis.best_worst_ratio.select(
         "site_id", "best_E_y_mean", "worst_E_y_mean", "n_orientations", "ratio"
     )
 

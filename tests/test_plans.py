@@ -31,9 +31,21 @@ def test_hourly_scan_is_pruned(spark, data_dir):
     assert "Gb_i" not in read_schema and "T2m" not in read_schema
 
 
-def test_dataset_choice_reuses_the_facts_shuffle(spark, data_dir):
-    df = hourly_jobs.best_orientation(spark, f"{data_dir}/sf0.01")
+def _final_plan(df) -> str:
     df.collect()
-    final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    return df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+
+
+def test_dataset_choice_reuses_the_facts_shuffle(spark, data_dir):
+    final = _final_plan(hourly_jobs.most_even_output(spark, f"{data_dir}/sf0.01"))
     assert "ReusedExchange" in final
     assert final.count("FileScan parquet") == 1
+
+
+def test_annual_choices_aggregate_the_facts_once(spark, data_dir):
+    tables = f"{data_dir}/sf0.01"
+    for job in (hourly_jobs.best_orientation, hourly_jobs.reference_orientation, hourly_jobs.best_worst_yield_ratio):
+        final = _final_plan(job(spark, tables))
+        facts_scans = [line for line in final.split("\n") if "FileScan parquet" in line and "pv_hourly" in line]
+        assert len(facts_scans) == 1, job.__name__
+        assert final.count("partial_max_by") == 1, job.__name__
