@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from solargrid.functions.joins import bounded_broadcast
 from solargrid.functions.numeric import not_nan, percent_of, sample_std
+from solargrid.functions.ranking import pick_one
 from solargrid.sources.hourly import SERIES_KEY
 
 GOAL = "self_consumption"
@@ -72,10 +73,12 @@ def yearly_self_consumption(
 
     ``datasets`` gives each dataset's ``peakpower`` (kWp); the load grows with
     it. Only hours with a power value count, for the load as well, so a
-    cut-off series is compared with the load of the hours it has. The system
-    sizes join by a broadcast once their row count is checked, which keeps
-    the facts' series clustering; the grouping keys extend the series key,
-    so the facts are not shuffled again.
+    cut-off series is compared with the load of the hours it has; a year
+    without any power value has null energies. ``n_facts`` counts every
+    fact, with or without power, so the dataset choice can be made from
+    these rows. The system sizes join by a broadcast once their row count is
+    checked, which keeps the facts' series clustering; the grouping keys
+    extend the series key, so the facts are not shuffled again.
     """
     load_by_hour = F.array(*[F.lit(v) for v in hourly_load_kwh(shape, annual_kwh)])
     local_hour = F.pmod(F.hour("time") + F.lit(int(utc_offset_hours)), F.lit(24))
@@ -83,15 +86,16 @@ def yearly_self_consumption(
     load = F.element_at(load_by_hour, local_hour + 1) * kwp
     pv = F.col("P") / F.lit(1000.0)
     sizes = datasets.select("dataset_id", F.col("peakpower").alias("_kwp")).where(F.col("dataset_id").isNotNull())
+    has_power = F.col("P").isNotNull()
     return (
-        facts.where(F.col("P").isNotNull())
-        .join(bounded_broadcast(sizes), "dataset_id", "left")
-        .withColumns({"year": F.year("time").cast("int"), "_pv": pv, "_load": load})
+        facts.join(bounded_broadcast(sizes), "dataset_id", "left")
+        .withColumns({"year": F.year("time").cast("int"), "_pv": pv, "_load": F.when(has_power, load)})
         .groupBy(*SERIES_KEY, "year")
         .agg(
             F.sum("_pv").alias("produced_kwh"),
             F.sum(F.least(F.col("_pv"), F.col("_load"))).alias("self_kwh"),
             F.sum("_load").alias("load_kwh"),
+            F.count(F.lit(1)).alias("n_facts"),
         )
     )
 
@@ -100,9 +104,12 @@ def self_consumption_scores(yearly: DataFrame) -> DataFrame:
     """Per series: across-year means of the yearly energies and the two shares.
 
     ``self_consumption_pct`` is the share of the output used at home,
-    ``self_sufficiency_pct`` the share of the load the panel covers.
+    ``self_sufficiency_pct`` the share of the load the panel covers. A
+    series without any power value keeps a row with ``n_years`` 0 and its
+    ``n_facts``.
     """
     scores = yearly.groupBy(*SERIES_KEY).agg(
+        F.sum("n_facts").cast("bigint").alias("n_facts"),
         F.count("self_kwh").alias("n_years"),
         F.avg("self_kwh").alias("self_kwh_mean"),
         sample_std(F.col("self_kwh")).alias("self_kwh_std"),
@@ -120,10 +127,12 @@ def self_consumption_scores(yearly: DataFrame) -> DataFrame:
 def self_consumption_optimum(scores: DataFrame) -> DataFrame:
     """Per site: the orientation using the most energy at home, and the yield optimum.
 
-    ``scores`` holds one dataset per site. One aggregate per site finds both
-    the orientation with the largest mean self-consumed energy and the one
-    with the largest mean output (ties: lowest tilt, then lowest azimuth), so
-    the answer says how much the self-consumption goal changes the choice.
+    ``scores`` holds all datasets with ``n_facts``. One aggregate per dataset
+    finds its fact count, the orientation with the largest mean self-consumed
+    energy and the one with the largest mean output (ties: lowest tilt, then
+    lowest azimuth); one per site keeps the dataset with the most facts (ties:
+    smaller id). The answer says how much the self-consumption goal changes
+    the choice; the facts are aggregated once for all of it.
     """
     self_mean, produced = F.col("self_kwh_mean"), F.col("produced_kwh_mean")
     tie = [F.col("tilt"), F.col("azimuth")]
@@ -131,10 +140,14 @@ def self_consumption_optimum(scores: DataFrame) -> DataFrame:
         "tilt", "azimuth", "n_years", "self_kwh_mean", "self_kwh_std", "produced_kwh_mean",
         "load_kwh_mean", "self_consumption_pct", "self_sufficiency_pct",
     )
-    per_site = scores.groupBy("site_id", "dataset_id").agg(
+    per_dataset = scores.groupBy("site_id", "dataset_id").agg(
+        F.sum("n_facts").alias("n_rows"),
         F.min_by(row, F.when(not_nan(self_mean), F.struct(-self_mean, *tie))).alias("_self"),
         F.min_by(row, F.when(not_nan(produced), F.struct(-produced, *tie))).alias("_yield"),
     )
+    per_site = pick_one(
+        per_dataset, ["site_id"], [-F.col("n_rows"), F.col("dataset_id")], ["dataset_id", "_self", "_yield"]
+    )
     best, by_yield = F.col("_self"), F.col("_yield")
     return per_site.where(best.isNotNull()).select(
         "site_id",

@@ -190,7 +190,7 @@ def self_consumption_scores(
     facts = _analysis(spark, tables_dir).facts
     datasets = read_table(spark, tables_dir, "pv_datasets")
     yearly = selfuse.yearly_self_consumption(facts, datasets, shape, annual_kwh, utc_offset_hours)
-    scores = selfuse.self_consumption_scores(yearly)
+    scores = selfuse.self_consumption_scores(yearly).where(F.col("n_years") > 0)
     return scores.select(
         *SERIES, "n_years", "self_kwh_mean", "self_kwh_std", "produced_kwh_mean", "load_kwh_mean",
         "self_consumption_pct", "self_sufficiency_pct",
@@ -212,7 +212,7 @@ def self_consumption_optimum(
     analysis = _analysis(spark, tables_dir)
     datasets = read_table(spark, tables_dir, "pv_datasets")
     yearly = selfuse.yearly_self_consumption(analysis.facts, datasets, shape, annual_kwh, utc_offset_hours)
-    return selfuse.self_consumption_optimum(analysis.chosen(selfuse.self_consumption_scores(yearly)))
+    return selfuse.self_consumption_optimum(selfuse.self_consumption_scores(yearly))
 
 
 def output_timing(spark: SparkSession, tables_dir: str, utc_offset_hours: int = selfuse.UTC_OFFSET_HOURS) -> DataFrame:

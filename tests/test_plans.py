@@ -42,9 +42,15 @@ def test_dataset_choice_reuses_the_facts_shuffle(spark, data_dir):
     assert final.count("FileScan parquet") == 1
 
 
-def test_annual_choices_aggregate_the_facts_once(spark, data_dir):
+def test_dataset_choice_in_one_pass_over_the_facts(spark, data_dir):
     tables = f"{data_dir}/sf0.01"
-    for job in (hourly_jobs.best_orientation, hourly_jobs.reference_orientation, hourly_jobs.best_worst_yield_ratio):
+    jobs = (
+        hourly_jobs.best_orientation,
+        hourly_jobs.reference_orientation,
+        hourly_jobs.best_worst_yield_ratio,
+        hourly_jobs.self_consumption_optimum,
+    )
+    for job in jobs:
         final = _final_plan(job(spark, tables))
         facts_scans = [line for line in final.split("\n") if "FileScan parquet" in line and "pv_hourly" in line]
         assert len(facts_scans) == 1, job.__name__

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from solargrid.operators import self_consumption as selfuse
-from solargrid.plans.analysis import HourlyAnalysis
 from solargrid.sources.hourly import conform_hourly
 
 RAW_SCHEMA = (
@@ -92,9 +91,9 @@ def test_yearly_matches_brute_force(tables):
 
 def test_optimum_prefers_morning_output(tables):
     raw, datasets = tables
-    analysis = HourlyAnalysis(conform_hourly(raw, ["P"]))
-    scores = selfuse.self_consumption_scores(selfuse.yearly_self_consumption(analysis.facts, datasets))
-    rows = {r.site_id: r for r in selfuse.self_consumption_optimum(analysis.chosen(scores)).collect()}
+    facts = conform_hourly(raw, ["P"])
+    scores = selfuse.self_consumption_scores(selfuse.yearly_self_consumption(facts, datasets))
+    rows = {r.site_id: r for r in selfuse.self_consumption_optimum(scores).collect()}
     a = rows["a"]
     # South yields more (8.7 / 7.2 kWh a year) but the 5 kWp household needs
     # little at noon, so the morning-heavy east side covers more of its load.
@@ -125,6 +124,27 @@ def test_south_wins_when_load_exceeds_output(tables):
     assert r.self_consumption_pct == pytest.approx(100.0)
 
 
+def test_optimum_uses_the_most_complete_dataset(spark):
+    """Dataset 3 has two hours of strong output; dataset 4 has three facts,
+    two of them without power, so it holds more facts and is the one scored.
+    """
+    rows = [
+        ("c", 3, 30, 0, "20200601:1110", 5000.0),
+        ("c", 3, 30, 0, "20200601:1210", 5000.0),
+        ("c", 4, 40, 10, "20200601:1110", 100.0),
+        ("c", 4, 40, 10, "20200601:1210", None),
+        ("c", 4, 40, 10, "20200601:1310", None),
+    ]
+    raw = spark.createDataFrame(
+        [(*r, None, None, None, None, None, None, EARLY) for r in rows], RAW_SCHEMA
+    )
+    datasets = spark.createDataFrame([], "dataset_id bigint, site_id string, peakpower double")
+    yearly = selfuse.yearly_self_consumption(conform_hourly(raw, ["P"]), datasets)
+    got = selfuse.self_consumption_optimum(selfuse.self_consumption_scores(yearly)).collect()
+    assert [(r.dataset_id, r.tilt, r.azimuth) for r in got] == [(4, 40, 10)]
+    assert got[0].produced_kwh_mean == pytest.approx(0.1)
+
+
 def test_load_shape_is_checked():
     with pytest.raises(ValueError):
         selfuse.hourly_load_kwh([1.0] * 23, 1000.0)
