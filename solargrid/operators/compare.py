@@ -53,12 +53,15 @@ def labelled_rows(stats: DataFrame, reference: DataFrame, presets: DataFrame) ->
     equi-join on (tilt, azimuth), so no site x preset product is built. That
     key has at most one value per grid cell, so a shuffle join would leave
     most tasks idle: the preset table is broadcast once its row count is
-    checked.
+    checked. Preset rows are taken from the reference's dataset of each site
+    (a semi join on site and dataset), so ``stats`` may hold every dataset
+    and needs no separate dataset choice.
     Candidates without data give no rows.
     """
     ref_rows = at_orientations(stats, reference.select(*ORIENTATION_KEY)).withColumn("label", F.lit("reference"))
     labels = bounded_broadcast(presets.select("label", "tilt", "azimuth"))
-    preset_rows = stats.join(labels, ["tilt", "azimuth"], "inner")
+    datasets = reference.select("site_id", "dataset_id")
+    preset_rows = stats.join(datasets, ["site_id", "dataset_id"], "left_semi").join(labels, ["tilt", "azimuth"], "inner")
     return ref_rows.unionByName(preset_rows)
 
 

@@ -140,7 +140,7 @@ def orientation_peak_power(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compare_orientations_diurnal(spark: SparkSession, tables_dir: str, months: tuple[int, ...] = (1, 6)) -> DataFrame:
     analysis = _analysis(spark, tables_dir)
     return compare.compare_diurnal(
-        analysis.chosen(analysis.diurnal_by_month),
+        analysis.diurnal_by_month,
         _reference(spark, tables_dir, analysis),
         read_table(spark, tables_dir, "comparison_presets"),
         months,
@@ -150,7 +150,7 @@ def compare_orientations_diurnal(spark: SparkSession, tables_dir: str, months: t
 def compare_orientations_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     analysis = _analysis(spark, tables_dir)
     return compare.compare_monthly(
-        analysis.chosen(analysis.monthly_stats),
+        analysis.monthly_stats,
         _reference(spark, tables_dir, analysis),
         read_table(spark, tables_dir, "comparison_presets"),
     )

@@ -55,3 +55,12 @@ def test_dataset_choice_in_one_pass_over_the_facts(spark, data_dir):
         facts_scans = [line for line in final.split("\n") if "FileScan parquet" in line and "pv_hourly" in line]
         assert len(facts_scans) == 1, job.__name__
         assert final.count("partial_max_by") == 1, job.__name__
+
+
+def test_comparisons_take_the_dataset_from_the_reference(spark, data_dir):
+    tables = f"{data_dir}/sf0.01"
+    for job in (hourly_jobs.compare_orientations_monthly, hourly_jobs.compare_orientations_diurnal):
+        final = _final_plan(job(spark, tables))
+        # One pass for the reference orientation and one each for the reference
+        # and preset rows of the statistics; none for a separate dataset choice.
+        assert final.count("partial_max_by") <= 3, job.__name__
