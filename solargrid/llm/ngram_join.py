@@ -25,10 +25,8 @@ from solargrid.llm.tables import read_documents, stage
 
 # Shingle counts are kept for this many hash buckets, whatever the size of the corpus.
 COUNT_BUCKETS = 1 << 18
-# The shared shingles that a prefix may ask for.
-MOST_SHARED = 8
 # Comparing two texts costs about as much as looking up this many shingles.
-COMPARE_COST = 20.0
+COMPARE_COST = 15.0
 BLOCK_DOCUMENTS = 2_000
 
 
@@ -61,16 +59,25 @@ def _bucket(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - COUNT_BUCKETS.bit_length() + 1)).astype(np.int64)
 
 
-def adaptive_prefix(shingles: np.ndarray, frequencies: np.ndarray, percent: int) -> tuple[np.ndarray, int, int]:
-    """The first shingles in global order, how many of them a linked document must share, and the rare ones' number."""
+def least_shared(n: int, percent: int) -> int:
+    """How many prefix shingles a set of ``n`` asks linked documents to share, at the least; grows with ``n``."""
+    least = -(-percent * n // 100)
+    return max(1, min(least, int((COMPARE_COST * (n - least)) ** 0.5)))
+
+
+def adaptive_prefix(shingles: np.ndarray, frequencies: np.ndarray, percent: int) -> np.ndarray:
+    """The first shingles in global order: linked documents share at least ``least_shared`` of them.
+
+    Each further shingle in the prefix makes linked documents share one more. The length taken is the one at
+    which looking up the prefix and comparing the texts it leads to should cost least.
+    """
     held = frequencies[_bucket(shingles)]
     order = np.lexsort((mix(shingles), np.ceil(np.log2(1 + held))))
     n = len(shingles)
     least = -(-percent * n // 100)  # shingles that any linked document has in common with this one
-    shared = np.arange(1, min(MOST_SHARED, least) + 1)
+    shared = np.arange(least_shared(n, percent), least + 1)
     met = np.cumsum(1 + held[order])[n - least + shared - 1]
-    best = int(np.argmin(met * (1 + COMPARE_COST / shared)))
-    return shingles[order[: n - least + shared[best]]], int(shared[best]), int((held == 0).sum())
+    return shingles[order[: n - least + shared[np.argmin(met * (1 + COMPARE_COST / shared))]]]
 
 
 def _profiles(documents: DataFrame, words: int, percent: int, frequencies: np.ndarray) -> DataFrame:
@@ -78,47 +85,46 @@ def _profiles(documents: DataFrame, words: int, percent: int, frequencies: np.nd
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, first, second, prefixes, shared, rare = [], [], [], [], [], []
+            sizes, first, second, prefixes, asked, rare = [], [], [], [], [], []
             for found in document_shingles(batch.column("text"), words):
-                prefix, least, uncommon = adaptive_prefix(found, frequencies, percent) if len(found) else (found, 0, 0)
-                sizes.append(len(found))
+                n = len(found)
+                sizes.append(n)
                 first.append(found.sum(dtype=np.uint64))
                 second.append(mix(found ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64))
-                prefixes.append(prefix)
-                shared.append(least)
-                rare.append(uncommon)
+                prefixes.append(adaptive_prefix(found, frequencies, percent) if n else found)
+                # A partner has at least this share of the shingles, and asks for no fewer than its size does.
+                asked.append(least_shared(-(-percent * n // 100), percent))
+                rare.append(int((frequencies[_bucket(found)] == 0).sum()))
             flat = np.concatenate(prefixes) if prefixes else np.zeros(0, np.uint64)
             as_long = lambda x: pa.array(np.array(x, np.uint64).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"), pa.array(sizes, pa.int64()), as_long(first), as_long(second),
                     pa.ListArray.from_arrays(pa.array(bounds_of(np.array([len(p) for p in prefixes], np.int64)), pa.int32()), pa.array(flat.view(np.int64))),
-                    pa.array(shared, pa.int32()), pa.array(rare, pa.int64()),
+                    pa.array(asked, pa.int32()), pa.array(rare, pa.int64()),
                 ],
-                ["doc_id", "n", "k1", "k2", "prefix", "shared", "rare"],
+                ["doc_id", "n", "k1", "k2", "prefix", "asked", "rare"],
             )
 
     return documents.select("doc_id", "text").mapInArrow(
-        profile, "doc_id BIGINT, n BIGINT, k1 BIGINT, k2 BIGINT, prefix ARRAY<BIGINT>, shared INT, rare BIGINT"
+        profile, "doc_id BIGINT, n BIGINT, k1 BIGINT, k2 BIGINT, prefix ARRAY<BIGINT>, asked INT, rare BIGINT"
     )
 
 
 def _candidate_groups(profiles: DataFrame, percent: int) -> DataFrame:
     """``(doc_id, leader)``: any two documents that link are together under at least one leader."""
-    entries = profiles.select("doc_id", "n", "shared", "rare", F.explode("prefix").alias("shingle"))
+    entries = profiles.select("doc_id", "n", "asked", "rare", F.explode("prefix").alias("shingle"))
     by_size = Window.partitionBy("shingle").orderBy("n", "doc_id")
-    whole = Window.partitionBy("shingle")
     near = (F.lag("n").over(by_size) * 100 >= F.col("n") * percent) | (F.col("n") * 100 >= F.lead("n").over(by_size) * percent)
     # The leader has the fewest uncommon shingles: of a family of copies, the one most like the rest.
-    met = entries.select(
-        "doc_id", near.alias("near"), F.min("shared").over(whole).alias("asked"),
-        F.min(F.struct("rare", "doc_id")).over(whole)["doc_id"].alias("leader"),
-    ).where("near")
-    # A linked document shares k shingles where one of both asks for k: some k must be met k times.
-    asked = F.array_sort("asked")
-    enough = F.exists(F.transform(asked, lambda k, i: k <= i + 1), lambda x: x)
-    per_document = met.groupBy("doc_id").agg(F.collect_list("asked").alias("asked"), F.collect_set("leader").alias("leaders"))
-    return per_document.where(enough).select("doc_id", F.explode("leaders").alias("leader"))
+    leader = F.min(F.struct("rare", "doc_id")).over(Window.partitionBy("shingle"))["doc_id"]
+    met = entries.select("doc_id", "asked", near.alias("near"), leader.alias("leader")).where("near")
+    counted = met.groupBy("doc_id", "asked", "leader").agg(F.count("*").alias("met"))
+    # Linked documents meet at no fewer shingles than both ask for. If each leaves out less than half as
+    # many, they still meet at one, so the leaders met least often are left out up to there.
+    rising = Window.partitionBy("doc_id").orderBy("met", "leader")
+    summed = counted.withColumn("up_to", F.sum("met").over(rising)).withColumn("all", F.sum("met").over(Window.partitionBy("doc_id")))
+    return summed.where((F.col("all") >= F.col("asked")) & (F.col("up_to") * 2 >= F.col("asked"))).select("doc_id", "leader")
 
 
 def linked_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:

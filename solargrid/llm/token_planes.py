@@ -12,6 +12,7 @@ and a lost task leaves nothing behind.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,7 +32,9 @@ from solargrid.session import new_run_dir
 END_ID = 1
 CHUNK_IDS = 65_536
 SEGMENT_IDS = 1_000_000
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 300_000
+_WORDS_AT_ONCE = 4_096
+_MARKS = (",", ".")
 
 SEGMENT_DDL = (
     "part INT, segment INT, n_ids BIGINT, doc_ids ARRAY<BIGINT>, doc_tokens ARRAY<BIGINT>, "
@@ -65,7 +68,7 @@ class WordEncoder:
     """Encodes texts word by word, each distinct word once.
 
     The tokenizer drops white space and never joins characters across it, so a text's ids are those of
-    its words in a row. A comma or full stop after a letter is a token of its own and is looked up apart.
+    its words in a row. A comma or full stop after a letter is a token of its own.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
@@ -73,24 +76,36 @@ class WordEncoder:
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._known: dict[str, bytes] = {}
-
-    def _learn(self, words: set[str]) -> None:
-        new = [w for w in words if w not in self._known]
-        for word, code in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._known[word] = np.array(code.ids, "<u4").tobytes()
+        encode = lambda mark: self._tokenizer.encode(mark, add_special_tokens=False).ids
+        self._marks = {mark: array("I", encode(mark)).tobytes() for mark in ("", *_MARKS)}
+
+    def _learn(self, words: list[str]) -> None:
+        """Finds the ids of new words, as bytes of little-endian 32-bit numbers."""
+        known, merge = self._known, self._tokenizer.model.tokenize
+        mixed = []
+        for word in words:
+            stem, mark = (word[:-1], word[-1]) if word[-1:] in _MARKS and word[-2:-1].isalpha() else (word, "")
+            if stem.isascii() and stem.isalpha():
+                # A run of plain letters is one unit: only its case changes before the merges.
+                ids = array("I", [token.id for token in merge(stem.lower())])
+                known[word] = ids.tobytes() + self._marks[mark]
+            else:
+                mixed.append(word)
+        # In small lots, as the library's results are many times larger than the ids.
+        for first in range(0, len(mixed), _WORDS_AT_ONCE):
+            lot = mixed[first : first + _WORDS_AT_ONCE]
+            for word, code in zip(lot, self._tokenizer.encode_batch_fast(lot, add_special_tokens=False)):
+                known[word] = array("I", code.ids).tobytes()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and the number of ids of each text."""
         lists = pc.ascii_split_whitespace(texts)
         words = lists.flatten().dictionary_encode()
-        split = [
-            (w[:-1], w[-1]) if len(w) > 1 and w[-1] in ",." and w[-2].isalpha() else (w, "")
-            for w in words.dictionary.to_pylist()
-        ]
+        distinct = words.dictionary.to_pylist()
         if len(self._known) > _CACHED_WORDS:
             self._known.clear()
-        self._learn({part for pair in split for part in pair})
-        codes = [self._known[stem] + self._known[mark] for stem, mark in split]
+        self._learn([word for word in distinct if word not in self._known])
+        codes = list(map(self._known.__getitem__, distinct))
         flat = np.frombuffer(b"".join(codes), "<u4")
         lengths = np.fromiter(map(len, codes), np.int64, len(codes)) // 4
         at = words.indices.to_numpy()
