@@ -25,11 +25,14 @@ from solargrid.llm.tables import read_documents, stage
 
 # Shingle counts are kept for this many hash buckets, whatever the size of the corpus.
 COUNT_BUCKETS = 1 << 18
-# Comparing two texts costs about as much as looking up this many shingles.
-COMPARE_COST = 15.0
 BLOCK_DOCUMENTS = 2_000
 
 
+def compare_cost(n: int) -> float:
+    """How many shingle look-ups cost as much as sending and comparing a text of ``n`` shingles."""
+    return 10 + n / 30
+
+
 def _frequencies(documents: DataFrame, words: int) -> np.ndarray:
     """Per bucket, how many more documents than usual hold its shingles: about 0 for all but frequent ones."""
 
@@ -62,7 +65,7 @@ def _bucket(shingles: np.ndarray) -> np.ndarray:
 def least_shared(n: int, percent: int) -> int:
     """How many prefix shingles a set of ``n`` asks linked documents to share, at the least; grows with ``n``."""
     least = -(-percent * n // 100)
-    return max(1, min(least, int((COMPARE_COST * (n - least)) ** 0.5)))
+    return max(1, min(least, int((compare_cost(n) * (n - least)) ** 0.5)))
 
 
 def adaptive_prefix(shingles: np.ndarray, frequencies: np.ndarray, percent: int) -> np.ndarray:
@@ -77,7 +80,7 @@ def adaptive_prefix(shingles: np.ndarray, frequencies: np.ndarray, percent: int)
     least = -(-percent * n // 100)  # shingles that any linked document has in common with this one
     shared = np.arange(least_shared(n, percent), least + 1)
     met = np.cumsum(1 + held[order])[n - least + shared - 1]
-    return shingles[order[: n - least + shared[np.argmin(met * (1 + COMPARE_COST / shared))]]]
+    return shingles[order[: n - least + shared[np.argmin(met * (1 + compare_cost(n) / shared))]]]
 
 
 def _profiles(documents: DataFrame, words: int, percent: int, frequencies: np.ndarray) -> DataFrame:

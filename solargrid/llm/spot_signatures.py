@@ -92,7 +92,7 @@ def with_next(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
     cuts = rows.agg(F.percentile_approx(key, shares, 10_000)).first()[0] or []
     in_range = lambda edges: F.size(F.filter(F.lit(sorted(set(edges))), lambda edge: edge <= F.col(key))) if edges else F.lit(0)
     # At most one row per range: its first key.
-    first = sorted(r[0] for r in rows.groupBy(in_range(cuts).alias("r")).agg(F.min(key)).collect())
+    first = sorted(r[1] for r in rows.groupBy(in_range(cuts).alias("r")).agg(F.min(key)).collect())
     own = in_range(first)
     before = F.when(own == 1, F.lit(len(first))).otherwise(own - 1)
     places = F.when(

@@ -32,7 +32,8 @@ from solargrid.session import new_run_dir
 END_ID = 1
 CHUNK_IDS = 65_536
 SEGMENT_IDS = 1_000_000
-_CACHED_WORDS = 300_000
+_CACHED_WORDS = 150_000
+_RUN_BYTES = 1_000_000
 _WORDS_AT_ONCE = 4_096
 _MARKS = (",", ".")
 
@@ -60,7 +61,7 @@ def from_planes(parts: list[bytes], n_ids: int, planes: str) -> np.ndarray:
     rows = np.stack([np.frombuffer(p, np.uint8) for p in parts])
     if planes == "bits":
         bits = np.unpackbits(rows, axis=1, count=n_ids).T
-        return np.packbits(bits, axis=1, bitorder="little").view("<u4").ravel()
+        return np.ascontiguousarray(np.packbits(bits, axis=1, bitorder="little")).view("<u4").ravel()
     return np.ascontiguousarray(rows.T).view("<u4").ravel()
 
 
@@ -166,7 +167,7 @@ def write_token_planes(documents: DataFrame, path: str, tokenizer_file: str, pla
         waiting: list[np.ndarray] = []
         for batch in batches:
             texts = batch.column("text").fill_null("")
-            for first, last in row_runs(text_bytes(texts)[1]):
+            for first, last in row_runs(text_bytes(texts)[1], _RUN_BYTES):
                 ids, lengths = encoder.encode(texts.slice(first, last - first))
                 waiting.append(_with_end_ids(ids, lengths))
                 doc_ids += batch.column("doc_id").slice(first, last - first).to_pylist()
