@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Stamp form of the hourly series: eight date digits, a colon, four time digits.
-STAMP_PATTERN = r"^[0-9]{8}:[0-9]{4}$"
+STAMP_PATTERN = r"^[0-9]{8}:[0-9]{4}\z"
 
 
 def parse_stamp(raw: Column) -> Column:

@@ -273,34 +273,3 @@ def plant_report(prepared: DataFrame, annual: DataFrame) -> DataFrame:
     return per_plant.join(capacity, "plant_id").select(
         "plant_id", "site_id", "kwp_total", "n_strings", "n_snapped", "n_unmatched"
     )
-
-
-# Description of a string: name, modules x module kWp (string kWp), the grid
-# cell, and the stored angles when the string was moved (a "*" when short).
-DESCRIPTION_FORMAT = "%s: %d×%.3f kWp (%.3f kWp)  Tilt=%d°, Azi=%+d°"
-
-
-def _signed(c: Column) -> Column:
-    return F.concat(F.when(c >= 0, F.lit("+")).otherwise(F.lit("")), c.cast("string"))
-
-
-def describe_strings(prepared: DataFrame, short: bool = False) -> DataFrame:
-    """Adds ``description``, the label a report prints for each string.
-
-    Takes ``prepare_strings(..., keep_angles=True)``; a moved string shows its original angles, or ``*`` in the
-    short form.
-    """
-    base = F.format_string(
-        DESCRIPTION_FORMAT,
-        F.coalesce(F.col("string_name"), F.lit("")),
-        F.col("module_count"),
-        F.col("module_kwp"),
-        F.col("kwp"),
-        F.col("tilt_grid"),
-        F.col("azimuth_grid"),
-    )
-    original = F.concat(F.lit("  [orig. Tilt="), F.col("tilt").cast("string"), F.lit("°, Azi="), _signed(F.col("azimuth")), F.lit("°]"))
-    moved = F.coalesce(F.col("was_snapped"), F.lit(False))
-    suffix = F.lit("*") if short else original
-    return prepared.withColumn("description", F.when(moved, F.concat(base, suffix)).otherwise(base))
-

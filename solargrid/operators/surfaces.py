@@ -184,11 +184,12 @@ def azimuth_column(azimuth: int) -> str:
 def pivot_surface(surfaces: DataFrame, azimuth_axis: Axis = AZIMUTH_AXIS, name=azimuth_column) -> DataFrame:
     """One row per (site, metric, tilt), one column per grid azimuth.
 
-    Absent cells are null. Two rows for one cell fail the job: the check is
+    Absent cells are null. Two rows for one cell, or a cell whose azimuth has no column, fail the job: the check is
     folded into each column's aggregate, so it costs no extra pass. The
     azimuth list is given, so no job is spent discovering pivot values.
     """
     az = F.col("azimuth")
+    off_grid = F.max(F.when(~az.isin([*azimuth_axis.values()]) | az.isNull(), F.concat(F.lit("azimuth off the grid: "), F.coalesce(az.cast("string"), F.lit("null")))))
     columns = []
     for a in azimuth_axis.values():
         here = az == F.lit(a)
@@ -198,7 +199,8 @@ def pivot_surface(surfaces: DataFrame, azimuth_axis: Axis = AZIMUTH_AXIS, name=a
             F.lit(f" azimuth {a} tilt "), F.first("tilt").cast("string"),
         )
         value = F.first(F.when(here, F.col("value")), ignorenulls=True)
-        columns.append(F.when(duplicate, F.raise_error(message).cast("double")).otherwise(value).alias(name(a)))
+        checked = F.when(duplicate, F.raise_error(message).cast("double")).when(off_grid.isNotNull(), F.raise_error(off_grid).cast("double"))
+        columns.append(checked.otherwise(value).alias(name(a)))
     return surfaces.groupBy("site_id", "metric", "tilt").agg(*columns)
 
 

@@ -53,9 +53,11 @@ def write_statistics_csv(df: DataFrame, path: str, order: Sequence[str], split_b
     """Header CSV without index, rows ascending by ``order``.
 
     With ``split_by`` each value gets its own output folder
-    (``<split_by>=<v>``) and the column itself is not written.
+    (``<split_by>=<v>``) and the column itself is not written. It then comes first in the order, or the
+    writer would sort again by it alone.
     """
-    writer = df.orderBy(*order).write.mode("overwrite").option("header", True)
+    first = [split_by] if split_by else []
+    writer = df.orderBy(*first, *[c for c in order if c != split_by]).write.mode("overwrite").option("header", True)
     if split_by:
         writer = writer.partitionBy(split_by)
     writer.csv(path)

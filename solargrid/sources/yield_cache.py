@@ -52,7 +52,9 @@ def merge_yield_cache(cache: DataFrame) -> DataFrame:
     data = entries.groupBy("site_id", "year").agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("key", "value")))).alias("data")
     )
-    return meta.join(data, ["site_id", "year"], "left").select(
+    data = data.withColumnsRenamed({"site_id": "_site", "year": "_year"})
+    same = meta["site_id"].eqNullSafe(data["_site"]) & meta["year"].eqNullSafe(data["_year"])
+    return meta.join(data, same, "left").select(
         "site_id",
         "year",
         "meta",

@@ -32,7 +32,9 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     e_y = body["outputs"]["totals"]["fixed"]["E_y"]
     e_m = F.transform(months, lambda m: m["E_m"])
     complete = (F.size(months) == MONTHS_PER_YEAR) & F.forall(months, lambda m: m.isNotNull() & m["E_m"].isNotNull())
-    good = (F.col("http_status") == 200) & e_y.isNotNull() & F.coalesce(complete, F.lit(False))
+    # from_json stops after the first value; as the only entry of an array, the body must be JSON to its end.
+    whole = F.coalesce(F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1, F.lit(False))
+    good = (F.col("http_status") == 200) & whole & e_y.isNotNull() & ~F.isnan(e_y) & F.coalesce(complete, F.lit(False))
     return payloads.select(
         "request_id", "run_id", "site_id", "year", "tilt", "azimuth", "requested_at", "http_status",
         e_y.alias("E_y"), e_m.alias("E_m"), good.alias("good"),

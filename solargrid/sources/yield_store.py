@@ -22,6 +22,11 @@ from solargrid.sources.yield_payloads import REQUEST_KEY, SUMMARY_COLUMNS, parse
 # The summary keeps the request behind each row, so a later load can tell
 # whether its answer is newer.
 STORED_SUMMARY = [*SUMMARY_COLUMNS, "requested_at", "request_id"]
+# Declared, as a summary without a good answer has no file to infer it from.
+STORED_DDL = (
+    "run_id BIGINT, site_id STRING, year INT, tilt INT, azimuth INT, E_y DOUBLE, E_m ARRAY<DOUBLE>, "
+    "requested_at TIMESTAMP_NTZ, request_id BIGINT"
+)
 
 
 @dataclass(frozen=True)
@@ -37,7 +42,7 @@ class YieldStore:
         return f"{self.root}/quarantine"
 
     def read_summary(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.summary).select(*SUMMARY_COLUMNS)
+        return spark.read.schema(STORED_DDL).parquet(self.summary).select(*SUMMARY_COLUMNS)
 
 
 def latest_answer(df: DataFrame) -> DataFrame:

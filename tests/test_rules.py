@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from solargrid.functions.grid import AZIMUTH_AXIS, TILT_AXIS, snap
 from solargrid.functions.numeric import lower_band, ratio, sigfig_label, upper_band
+from solargrid.functions.stamps import parse_stamp
 from solargrid.operators import plant, selection, surfaces
+from solargrid.sources.tables import YIELD_PAYLOADS_DDL
+from solargrid.sources.yield_payloads import parse_payloads
 
 ANNUAL = "site_id string, dataset_id bigint, tilt int, azimuth int, n_years bigint, E_y_mean double, E_y_std double"
 
@@ -74,21 +77,16 @@ def test_plant_with_missing_string_gets_null_totals(spark):
     assert (noon.n_strings, noon.n_matched, noon.P_mean, noon.lower) == (2, 1, None, None)
 
 
-def test_sample_plant_capacity(spark):
-    # Four strings of made-up modules whose capacities are 2.0, 3.72, 5.58 and 1.86 kWp.
+def test_plant_capacity_adds_rounded_strings(spark):
+    # A plant made up for the test: 3 x 0.35 = 1.05, 7 x 0.41 = 2.87 and 10 x 0.3 = 3.0 kWp.
     strings = spark.createDataFrame(
-        [
-            (1, 1, "s", "a", 5, 0.4, 90.0, 75.0),
-            (2, 1, "s", "b", 8, 0.465, 15.0, -15.0),
-            (3, 1, "s", "c", 12, 0.465, 45.0, -15.0),
-            (4, 1, "s", "d", 4, 0.465, 20.0, -15.0),
-        ],
+        [(1, 1, "s", "barn", 3, 0.35, 12.4, 101.0), (2, 1, "s", "shed", 7, 0.41, 33.0, -64.0), (3, 1, "s", "wall", 10, 0.3, 88.0, 3.0)],
         STRINGS,
     )
     prepared = plant.prepare_strings(strings)
     cells = sorted((r.tilt_grid, r.azimuth_grid) for r in prepared.collect())
-    assert cells == [(15, -20), (20, -20), (45, -20), (90, 70)]
-    assert plant.plant_capacity(prepared).collect()[0].kwp_total == pytest.approx(13.16)
+    assert cells == [(10, 100), (35, -60), (90, 0)]
+    assert plant.plant_capacity(prepared).collect()[0].kwp_total == pytest.approx(6.92)
 
 
 def test_ratio_and_bands(spark):
@@ -116,6 +114,26 @@ def test_pivot_fails_on_duplicate_cell(spark):
         surfaces.pivot_surface(df).collect()
 
 
+def test_pivot_fails_on_azimuth_off_the_grid(spark):
+    df = spark.createDataFrame([("s", "E_y", 30, 45, 1.0)], "site_id string, metric string, tilt int, azimuth int, value double")
+    with pytest.raises(Exception, match="azimuth off the grid: 45"):
+        surfaces.pivot_surface(df).collect()
+
+
+def test_stamp_with_a_line_break_is_not_valid(spark):
+    df = spark.createDataFrame([("20200101:0010",), ("20200101:0010\n",)], "t string").select(parse_stamp(F.col("t")).isNotNull())
+    assert [r[0] for r in df.collect()] == [True, False]
+
+
+def test_answers_must_be_whole_json_with_a_number(spark):
+    # Answers made up for the test.
+    months = ",".join(['{"E_m": 1.0}'] * 12)
+    body = '{"outputs": {"totals": {"fixed": {"E_y": %s}}, "monthly": {"fixed": [' + months + "]}}}%s"
+    rows = [(i, 1, "s", 2020, i, 0, None, 200, body % x) for i, x in enumerate([("12.0", ""), ("12.0", " more"), ('"NaN"', "")])]
+    found = parse_payloads(spark.createDataFrame(rows, YIELD_PAYLOADS_DDL)).orderBy("request_id").collect()
+    assert [r.good for r in found] == [True, False, False]
+
+
 def test_pivot_puts_cells_in_columns(spark):
     df = spark.createDataFrame(
         [("s", "E_y", 30, -90, 700.0), ("s", "E_y", 30, 0, 900.0), ("s", "E_y", 0, 90, 800.0)],

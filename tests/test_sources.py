@@ -4,9 +4,8 @@ import json
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
-from solargrid.operators import plant
+
 from solargrid.operators.stats import select_months
 from solargrid.sources.fact_store import FactStore, load_hourly, scan_hourly
 from solargrid.sources.hourly import conform_hourly
@@ -58,16 +57,3 @@ def test_scan_hourly_filters_a_dataset_and_registers_a_view(spark, data_dir):
 def test_select_months(spark):
     df = spark.createDataFrame([(m,) for m in range(1, 13)], "month int")
     assert select_months(df, [1, 6]).count() == 2 and select_months(df, 13).count() == 0
-
-
-def test_string_descriptions(spark):
-    strings = spark.createDataFrame(
-        [(1, 1, "s", "Dach", 10, 0.465, 32.5, 75.0), (2, 1, "s", "Carport", 4, 0.5, 30.0, -20.0)],
-        "string_id bigint, plant_id bigint, site_id string, string_name string, module_count int, module_kwp double, tilt double, azimuth double",
-    )
-    prepared = plant.prepare_strings(strings, keep_angles=True)
-    long = {r.string_id: r.description for r in plant.describe_strings(prepared).collect()}
-    short = {r.string_id: r.description for r in plant.describe_strings(prepared, short=True).collect()}
-    assert long[1] == "Dach: 10×0.465 kWp (4.650 kWp)  Tilt=30°, Azi=+70°  [orig. Tilt=32.5°, Azi=+75.0°]"
-    assert short[1].endswith("Azi=+70°*")
-    assert long[2] == short[2] == "Carport: 4×0.500 kWp (2.000 kWp)  Tilt=30°, Azi=-20°"
