@@ -1,11 +1,9 @@
-"""Readers of answer files, stored-fact scans and string descriptions."""
+"""Readers of answer files and stored-fact scans."""
 
 import json
 import os
 import tempfile
 
-
-
 from solargrid.operators.stats import select_months
 from solargrid.sources.fact_store import FactStore, load_hourly, scan_hourly
 from solargrid.sources.hourly import conform_hourly
