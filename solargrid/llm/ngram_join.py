@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from solargrid.llm.components import connected_components
 from solargrid.llm.hashing import document_shingles, mix
+from solargrid.llm.membership import likely_members
 from solargrid.llm.ragged import bounds_of, take_lists
 from solargrid.llm.tables import read_documents, stage
 
@@ -167,7 +168,8 @@ def _links(documents: DataFrame, groups: DataFrame, words: int, percent: int) ->
     paired = placed.select("doc_id", "leader", "own", others).select(
         "doc_id", "leader", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
     )
-    texts = documents.select("doc_id", "text").join(paired, "doc_id")
+    paired = stage(paired, "near-blocks")
+    texts = likely_members(documents.select("doc_id", "text"), paired, "doc_id").join(paired, "doc_id")
     return texts.groupBy("leader", "low", "high").applyInArrow(compare, "u BIGINT, v BIGINT")
 
 
