@@ -25,6 +25,20 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly below ``path``; none if there is no such folder."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """An empty file whose presence says that a step is over."""
+    fs, p = _fs_and_path(spark, path)
+    fs.create(p, True).close()
+
+
 def stream_source(spark: SparkSession, path: str) -> str:
     """A path a file stream can watch: a folder as is, a single file as a glob.
 
