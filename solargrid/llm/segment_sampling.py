@@ -26,8 +26,9 @@ from solargrid.llm.ragged import bounds_of
 from solargrid.llm.tables import read_documents
 
 SAMPLES = 2
-_RUN_BYTES = 2_000_000
+_RUN_BYTES = 300_000
 _SLOTS = 1 << 22
+_BUCKET_BITS = 18
 _SPACE = "▁"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -36,7 +37,8 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 class Vocabulary:
     """Pieces as sorted hashes with their ids and log weights; bytes cover characters without a piece.
 
-    ``begun`` tells by hash which strings may begin a piece.
+    ``begun`` tells by hash which strings may begin a piece. ``buckets`` holds where the hashes with each
+    value of their first bits begin, and ``fullest`` is the most hashes that share those bits.
     """
 
     hashes: np.ndarray
@@ -46,6 +48,8 @@ class Vocabulary:
     byte_id: int
     byte_weight: float
     begun: np.ndarray
+    buckets: np.ndarray
+    fullest: int
     spelled: list[bytes]
 
     @classmethod
@@ -62,12 +66,22 @@ class Vocabulary:
         ranks = np.minimum([-model.get_score(i) for i in plain], len(every))
         begun = np.zeros(_SLOTS, bool)
         begun[_slot(np.array([_hash_text(x) for x in {p[:k] for p in pieces for k in range(1, len(p) + 1)}], np.uint64))] = True
+        in_bucket = np.bincount((hashes >> np.uint64(64 - _BUCKET_BITS)).astype(np.int64), minlength=1 << _BUCKET_BITS)
         return cls(
             hashes[order], np.array(plain, np.int64)[order], -np.log(2 + ranks)[order], max(map(len, pieces)),
             next(i for i in every if model.is_byte(i)), -float(np.log(2 + len(every))), begun,
-            [_spelling(model, i) for i in every],
+            bounds_of(in_bucket)[:-1], int(in_bucket.max()), [_spelling(model, i) for i in every],
         )
 
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of ``hashes`` are pieces, and where each of those stands among the pieces."""
+        last = len(self.hashes) - 1
+        at = np.minimum(self.buckets[(hashes >> np.uint64(64 - _BUCKET_BITS)).astype(np.int64)], last)
+        for _ in range(self.fullest - 1):
+            at = np.minimum(at + (self.hashes[at] < hashes), last)
+        known = np.flatnonzero(self.hashes[at] == hashes)
+        return known, at[known]
+
     def decode(self, ids: np.ndarray) -> str:
         """The text whose pieces these are."""
         return b"".join([self.spelled[i] for i in ids.tolist()])[1:].decode("utf-8", "replace")
@@ -109,6 +123,7 @@ class Lattice:
 
     @classmethod
     def build(cls, words: list[str], vocabulary: Vocabulary) -> Lattice:
+        """The lattices of ``words``, which come longest first."""
         chars = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
         bounds = bounds_of(np.fromiter(map(len, words), np.int64, len(words)))
         n = len(chars)
@@ -120,9 +135,8 @@ class Lattice:
             hashed = mix(rolled)
             begun = vocabulary.begun[_slot(hashed)]
             inside, rolled, hashed = inside[begun], rolled[begun], hashed[begun]
-            at = np.minimum(np.searchsorted(vocabulary.hashes, hashed), len(vocabulary.hashes) - 1)
-            known = vocabulary.hashes[at] == hashed
-            found.append((inside[known], at[known]))
+            known, at = vocabulary.find(hashed)
+            found.append((inside[known], at))
             more = left[inside] > k + 1
             inside, rolled = inside[more], rolled[more]
             if not len(inside):
@@ -137,24 +151,27 @@ class Lattice:
         n_bytes = 1 + (chars[alone] > 0x7F) + (chars[alone] > 0x7FF) + (chars[alone] > 0xFFFF)
         weights[alone, 0] = vocabulary.byte_weight * n_bytes
         tokens[alone, 0] = -chars[alone].astype(np.int64) - 1
-        # From the words' ends backwards: the log mass of all ways to finish from a character.
-        mass = np.zeros(n + 1, np.float32)
-        reach = np.ones((n, most), np.float32)
+        # From the words' ends backwards: the log mass of all ways to finish from a character. Sorted by
+        # their distance to the end, the characters of each distance lie together, in the order of the words.
+        # Only the first words are long enough for the next distance, so plain slices line up.
         order = np.argsort(left.astype(np.uint16) if n and left.max() < 1 << 16 else left, kind="stable")
-        of_distance = bounds_of(np.bincount(left)[1:] if n else np.zeros(0, np.int64))
+        of_distance = bounds_of(np.bincount(left)[1:] if n else np.zeros(0, np.int64)).tolist()
+        sorted_weights, mass = weights[order], np.zeros(n, np.float32)
+        sorted_reach = np.ones((n, most), np.float32)
         for distance, (a, b) in enumerate(zip(of_distance[:-1], of_distance[1:]), 1):
-            here = order[a:b]
             wide = min(most, distance)
-            total = weights[here, :wide]
-            for k in range(1, wide + 1):
-                if k < distance:  # at the word's end nothing is left to cut
-                    total[:, k - 1] += mass[here + k]
+            total = sorted_weights[a:b, :wide]
+            for k in range(1, wide + (wide < distance)):  # at the word's end nothing is left to cut
+                after = of_distance[distance - k - 1]
+                total[:, k - 1] += mass[after : after + b - a]
             top = total.max(1)
             chances = np.exp(total - top[:, None])
             whole = chances.sum(1)
-            mass[here] = top + np.log(whole)
-            weights[here, :wide] = total - mass[here, None]
-            reach[here, :wide] = np.cumsum(chances / whole[:, None], 1)
+            mass[a:b] = top + np.log(whole)
+            total -= mass[a:b, None]
+            np.cumsum(chances / whole[:, None], 1, out=sorted_reach[a:b, :wide])
+        reach = np.empty_like(weights)
+        weights[order], reach[order] = sorted_weights, sorted_reach
         begins = np.zeros(n, bool)
         begins[bounds[:-1]] = True
         return cls(weights, reach, tokens, bounds[:-1], bounds[1:], begins)
@@ -282,8 +299,10 @@ def sample_texts(texts: pa.Array, keys: np.ndarray, vocabulary: Vocabulary, samp
     for first, last in row_runs(text_bytes(texts)[1], _RUN_BYTES):
         lists = pc.split_pattern(texts.slice(first, last - first).fill_null(""), " ")
         coded = lists.flatten().dictionary_encode()
-        lattice = Lattice.build([_SPACE + w for w in coded.dictionary.to_pylist()], vocabulary)
-        words = coded.indices.to_numpy().astype(np.int64)
+        distinct = [_SPACE + w for w in coded.dictionary.to_pylist()]
+        longest_first = np.argsort(-np.fromiter(map(len, distinct), np.int64, len(distinct)), kind="stable")
+        lattice = Lattice.build([distinct[k] for k in longest_first.tolist()], vocabulary)
+        words = np.argsort(longest_first)[coded.indices.to_numpy()]
         bounds = bounds_of(pc.list_value_length(lists).to_numpy())
         rows = mix(keys[first:last].astype(np.uint64))
         place = np.arange(len(words)) - np.repeat(bounds[:-1], np.diff(bounds))
