@@ -39,6 +39,11 @@ def request_manifest(sites: DataFrame, start_year: int = 2005, end_year: int = 2
     )
 
 
+def yield_request_manifest(sites: DataFrame, year: int) -> DataFrame:
+    """One request for the yearly yield of ``year`` per site and grid orientation."""
+    return request_manifest(sites, year, year)
+
+
 def dataset_requests(datasets: DataFrame) -> DataFrame:
     """Each dataset with each grid orientation."""
     return with_grid(datasets.select("site_id", "dataset_id", "start_year", "end_year"))

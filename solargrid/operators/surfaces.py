@@ -116,12 +116,6 @@ def annotate_surface(surfaces: DataFrame, digits: int = 3) -> DataFrame:
     )
 
 
-def _month_surface(surfaces: DataFrame, month: int, name: str) -> DataFrame:
-    return surfaces.where(F.col("metric") == F.lit(f"E_m{month:02d}")).select(
-        "site_id", "tilt", "azimuth", F.col("value").alias(name)
-    )
-
-
 def _flag_optimum(cells: DataFrame, value: str, flag: str) -> DataFrame:
     """Marks the cell with the largest valid ``value`` per site."""
     v = F.col(value)
@@ -137,10 +131,14 @@ def season_comparison(surfaces: DataFrame, a: int = 1, b: int = 6) -> DataFrame:
 
     Only sites with both surfaces take part; cells of either month appear.
     """
-    sa = _month_surface(surfaces, a, "value_a")
-    sb = _month_surface(surfaces, b, "value_b")
-    both = sa.select("site_id").distinct().join(sb.select("site_id").distinct(), "site_id", "inner")
-    cells = sa.join(sb, ["site_id", "tilt", "azimuth"], "full").join(both, "site_id", "left_semi")
+    is_a, is_b = (F.col("metric") == F.lit(f"E_m{m:02d}") for m in (a, b))
+    cells = surfaces.where(is_a | is_b).groupBy("site_id", "tilt", "azimuth").agg(
+        F.max(F.when(is_a, F.col("value"))).alias("value_a"), F.max(F.when(is_b, F.col("value"))).alias("value_b"),
+        F.bool_or(is_a).alias("_in_a"), F.bool_or(is_b).alias("_in_b"),
+    )
+    site = Window.partitionBy("site_id")
+    has_both = F.bool_or("_in_a").over(site) & F.bool_or("_in_b").over(site)
+    cells = cells.withColumn("_both", has_both).where("_both")
     flagged = _flag_optimum(_flag_optimum(cells, "value_a", "is_optimum_a"), "value_b", "is_optimum_b")
     return flagged.select("site_id", "tilt", "azimuth", "value_a", "value_b", "is_optimum_a", "is_optimum_b")
 

@@ -14,6 +14,10 @@ def request_manifest(spark: SparkSession, tables_dir: str, start_year: int = 200
     return requests.request_manifest(read_table(spark, tables_dir, "pv_sites"), start_year, end_year)
 
 
+def yield_request_manifest(spark: SparkSession, tables_dir: str, year: int = 2020) -> DataFrame:
+    return requests.yield_request_manifest(read_table(spark, tables_dir, "pv_sites"), year)
+
+
 def latest_fetch_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests.latest_fetch_log(read_table(spark, tables_dir, "fetch_log")).select(
         "site_id", "dataset_id", "tilt", "azimuth", "fetched_at"
