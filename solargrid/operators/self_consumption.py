@@ -1,114 +1,104 @@
-"""How well each orientation's output covers a household's load over the day.
+"""How well each orientation's output covers the measured load of a plant's household.
 
 Self-consumption is scored hour by hour on the facts: in every hour the
-household uses ``min(pv, load)`` of the panel's energy and buys the rest.
+household uses ``min(output, load)`` of the plant's energy and buys the rest.
 Matching averaged profiles instead would overstate it, because the mean of
 ``min`` is not the ``min`` of the means on cloudy days.
 
-The load is a daily shape of 24 relative weights in local time, scaled to an
-annual consumption per installed kWp and then to the size of the dataset's
-system (``P`` is in W for the dataset's ``peakpower``). The hourly stamps are
-in UTC (as the source service writes them), so each stamp is moved by
-``utc_offset_hours`` before the shape is looked up. With a load larger than
-the panel's output in every hour the household uses all of it and the best
-orientation is simply the highest-yield one; sizing the load to about the
-annual yield is what makes morning and evening output worth more than the
-midday peak.
+The load is what the plant's meter recorded, as a mean per calendar month and
+hour. Meter readings and hourly stamps are on the same clock. The output is
+that of the whole plant turned to one orientation: ``P`` is in W for the
+dataset's ``peakpower`` and is scaled to the plant's capacity.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solargrid.functions.joins import bounded_broadcast
-from solargrid.functions.numeric import not_nan, percent_of, sample_std
+from solargrid.functions.numeric import not_nan, percent_of, ratio, sample_std
 from solargrid.functions.ranking import pick_one
 from solargrid.sources.hourly import SERIES_KEY
 
-GOAL = "self_consumption"
-
-# A typical household's load over the day, relative weights for local hours
-# 0 to 23: low at night, a morning rise, a midday plateau and an evening peak.
-HOUSEHOLD_LOAD_SHAPE = [
-    0.55, 0.45, 0.40, 0.38, 0.38, 0.42, 0.60, 0.85, 0.95, 0.95, 0.95, 1.00,
-    1.10, 1.05, 0.95, 0.90, 0.95, 1.10, 1.35, 1.50, 1.45, 1.30, 1.05, 0.75,
-]
-# Annual household consumption per installed kWp; about one year's yield of
-# a kWp in central Europe, the usual sizing of a roof system to its house.
-ANNUAL_LOAD_KWH_PER_KWP = 1000.0
-# System size assumed for a dataset without a row in the dataset table: the
-# size the requests default to.
-DEFAULT_PEAKPOWER_KWP = 1.0
-# Central European Time, the local clock of the load shape.
+# Central European Time, the local clock of daily profiles.
 UTC_OFFSET_HOURS = 1
+# Hours of a day in each calendar month: the slots of a load profile.
+LOAD_SLOTS = 12 * 24
+# A plant's profile takes about 2.5 KB, so this many are 25 MB to broadcast.
+BROADCAST_PLANT_LIMIT = 10_000
+
+
+def household_load_profile(readings: DataFrame) -> DataFrame:
+    """Mean load per plant, calendar month and hour of day, with ``n_readings``.
 
-DAYS_PER_LOAD_YEAR = 365.0
+    Readings without a value are dropped. Of the others the one sent last
+    counts per plant and hour, at equal ``sent_at`` the larger. Hours that
+    were never measured give no row.
+    """
+    measured = readings.where(not_nan(F.col("load_kwh")) & F.col("plant_id").isNotNull() & F.col("hour_start").isNotNull())
+    latest = measured.groupBy("plant_id", "hour_start").agg(F.max(F.struct("sent_at", "load_kwh")).alias("_last"))
+    return latest.groupBy(
+        "plant_id", F.month("hour_start").alias("month"), F.hour("hour_start").alias("hour")
+    ).agg(F.count(F.lit(1)).alias("n_readings"), F.avg("_last.load_kwh").alias("load_kwh"))
 
 
-def hourly_load_kwh(shape: Sequence[float], annual_kwh: float) -> list[float]:
-    """Energy the household uses in each local hour of a day, in kWh.
+def metered_plants(profile: DataFrame, capacity: DataFrame) -> DataFrame:
+    """Plants with a load and a known capacity: ``plant_id, site_id, kwp_total, loads``.
 
-    The 24 weights are scaled so that 365 such days add up to ``annual_kwh``.
+    ``loads`` has ``LOAD_SLOTS`` entries, 24 hours for each month from January
+    on; slots without readings are null.
     """
-    if len(shape) != 24:
-        raise ValueError(f"a load shape has 24 hourly weights, got {len(shape)}")
-    if any(w < 0 for w in shape) or sum(shape) <= 0:
-        raise ValueError("load weights must be non-negative and not all zero")
-    per_day = annual_kwh / DAYS_PER_LOAD_YEAR
-    total = float(sum(shape))
-    return [per_day * w / total for w in shape]
-
-
-def yearly_self_consumption(
-    facts: DataFrame,
-    datasets: DataFrame,
-    shape: Sequence[float] = HOUSEHOLD_LOAD_SHAPE,
-    annual_kwh: float = ANNUAL_LOAD_KWH_PER_KWP,
-    utc_offset_hours: int = UTC_OFFSET_HOURS,
-) -> DataFrame:
-    """Per series and year: energy produced, used at home, and load covered.
-
-    ``datasets`` gives each dataset's ``peakpower`` (kWp); the load grows with
-    it. Only hours with a power value count, for the load as well, so a
-    cut-off series is compared with the load of the hours it has; a year
-    without any power value has null energies. ``n_facts`` counts every
-    fact, with or without power, so the dataset choice can be made from
-    these rows. The system sizes join by a broadcast once their row count is
-    checked, which keeps the facts' series clustering; the grouping keys
-    extend the series key, so the facts are not shuffled again.
+    slot = (F.col("month") - 1) * 24 + F.col("hour")
+    by_slot = F.map_from_entries(F.collect_list(F.struct(slot.alias("slot"), "load_kwh")))
+    loads = profile.groupBy("plant_id").agg(by_slot.alias("_by_slot")).select(
+        "plant_id",
+        F.transform(F.sequence(F.lit(0), F.lit(LOAD_SLOTS - 1)), lambda i: F.try_element_at("_by_slot", i)).alias("loads"),
+    )
+    known = capacity.where(F.col("kwp_total").isNotNull()).select("plant_id", "site_id", "kwp_total")
+    return known.join(loads, "plant_id")
+
+
+def yearly_self_consumption(facts: DataFrame, datasets: DataFrame, plants: DataFrame) -> DataFrame:
+    """Per plant, series of its site and year: energy produced, used at home, and load.
+
+    ``datasets`` gives each dataset's ``peakpower`` (kWp); without one, or
+    with 0, there is no output. Only hours with a power value and a load
+    count; a year without any has null energies. ``n_facts`` counts every
+    fact, so the dataset choice can be made from these rows. Plants and system
+    sizes join by a broadcast once their row counts are checked, which keeps
+    the facts' series clustering; the grouping keys extend the series key, so
+    the facts are not shuffled again.
     """
-    load_by_hour = F.array(*[F.lit(v) for v in hourly_load_kwh(shape, annual_kwh)])
-    local_hour = F.pmod(F.hour("time") + F.lit(int(utc_offset_hours)), F.lit(24))
-    kwp = F.coalesce(F.col("_kwp"), F.lit(DEFAULT_PEAKPOWER_KWP))
-    load = F.element_at(load_by_hour, local_hour + 1) * kwp
-    pv = F.col("P") / F.lit(1000.0)
     sizes = datasets.select("dataset_id", F.col("peakpower").alias("_kwp")).where(F.col("dataset_id").isNotNull())
-    has_power = F.col("P").isNotNull()
+    slot = (F.month("time") - 1) * 24 + F.hour("time")
+    per_kwp = ratio(F.col("P") / F.lit(1000.0), F.col("_kwp"))
+    output = F.when(not_nan(per_kwp), per_kwp * F.col("kwp_total"))
+    load = F.get("loads", slot)
     return (
         facts.join(bounded_broadcast(sizes), "dataset_id", "left")
-        .withColumns({"year": F.year("time").cast("int"), "_pv": pv, "_load": F.when(has_power, load)})
-        .groupBy(*SERIES_KEY, "year")
+        .join(bounded_broadcast(plants, BROADCAST_PLANT_LIMIT), "site_id")
+        .select("plant_id", *SERIES_KEY, F.year("time").alias("year"), output.alias("_output"), load.alias("_load"))
+        .withColumn("_counts", F.col("_output").isNotNull() & F.col("_load").isNotNull())
+        .groupBy("plant_id", *SERIES_KEY, "year")
         .agg(
-            F.sum("_pv").alias("produced_kwh"),
-            F.sum(F.least(F.col("_pv"), F.col("_load"))).alias("self_kwh"),
-            F.sum("_load").alias("load_kwh"),
+            F.sum(F.when(F.col("_counts"), F.col("_output"))).alias("produced_kwh"),
+            F.sum(F.when(F.col("_counts"), F.least("_output", "_load"))).alias("self_kwh"),
+            F.sum(F.when(F.col("_counts"), F.col("_load"))).alias("load_kwh"),
             F.count(F.lit(1)).alias("n_facts"),
         )
     )
 
 
 def self_consumption_scores(yearly: DataFrame) -> DataFrame:
-    """Per series: across-year means of the yearly energies and the two shares.
+    """Per plant and series: across-year means of the yearly energies and the two shares.
 
     ``self_consumption_pct`` is the share of the output used at home,
-    ``self_sufficiency_pct`` the share of the load the panel covers. A
-    series without any power value keeps a row with ``n_years`` 0 and its
+    ``self_sufficiency_pct`` the share of the load the plant covers. A
+    series without any counted hour keeps a row with ``n_years`` 0 and its
     ``n_facts``.
     """
-    scores = yearly.groupBy(*SERIES_KEY).agg(
+    scores = yearly.groupBy("plant_id", *SERIES_KEY).agg(
         F.sum("n_facts").cast("bigint").alias("n_facts"),
         F.count("self_kwh").alias("n_years"),
         F.avg("self_kwh").alias("self_kwh_mean"),
@@ -125,45 +115,28 @@ def self_consumption_scores(yearly: DataFrame) -> DataFrame:
 
 
 def self_consumption_optimum(scores: DataFrame) -> DataFrame:
-    """Per site: the orientation using the most energy at home, and the yield optimum.
-
-    ``scores`` holds all datasets with ``n_facts``. One aggregate per dataset
-    finds its fact count, the orientation with the largest mean self-consumed
-    energy and the one with the largest mean output (ties: lowest tilt, then
-    lowest azimuth); one per site keeps the dataset with the most facts (ties:
-    smaller id). The answer says how much the self-consumption goal changes
-    the choice; the facts are aggregated once for all of it.
+    """Per plant: the orientation whose output covers most of its load.
+
+    ``scores`` holds all datasets of the plant's site with ``n_facts``. One
+    aggregate per dataset finds its fact count and the orientation with the
+    largest mean self-consumed energy (ties: lowest tilt, then lowest
+    azimuth); one per plant keeps the dataset with the most facts (ties:
+    smaller id). The facts are aggregated once for all of it.
     """
-    self_mean, produced = F.col("self_kwh_mean"), F.col("produced_kwh_mean")
-    tie = [F.col("tilt"), F.col("azimuth")]
-    row = F.struct(
-        "tilt", "azimuth", "n_years", "self_kwh_mean", "self_kwh_std", "produced_kwh_mean",
-        "load_kwh_mean", "self_consumption_pct", "self_sufficiency_pct",
-    )
-    per_dataset = scores.groupBy("site_id", "dataset_id").agg(
+    # Equal series add up in any order, so sums that differ by rounding alone are ties.
+    used = F.round("self_kwh_mean", 9)
+    row = F.struct("tilt", "azimuth", "produced_kwh_mean", "self_kwh_mean", "self_consumption_pct")
+    per_dataset = scores.groupBy("plant_id", "site_id", "dataset_id").agg(
         F.sum("n_facts").alias("n_rows"),
-        F.min_by(row, F.when(not_nan(self_mean), F.struct(-self_mean, *tie))).alias("_self"),
-        F.min_by(row, F.when(not_nan(produced), F.struct(-produced, *tie))).alias("_yield"),
-    )
-    per_site = pick_one(
-        per_dataset, ["site_id"], [-F.col("n_rows"), F.col("dataset_id")], ["dataset_id", "_self", "_yield"]
+        F.min_by(row, F.when(not_nan(used), F.struct(-used, F.col("tilt"), F.col("azimuth")))).alias("_self"),
     )
-    best, by_yield = F.col("_self"), F.col("_yield")
-    return per_site.where(best.isNotNull()).select(
+    best = pick_one(per_dataset, ["plant_id", "site_id"], [-F.col("n_rows"), F.col("dataset_id")], ["_self"])
+    return best.where(F.col("_self").isNotNull()).select(
+        "plant_id",
         "site_id",
-        "dataset_id",
-        F.lit(GOAL).alias("goal"),
-        best["tilt"].alias("tilt"),
-        best["azimuth"].alias("azimuth"),
-        best["n_years"].alias("n_years"),
-        best["self_kwh_mean"].alias("self_kwh_mean"),
-        best["self_kwh_std"].alias("self_kwh_std"),
-        best["produced_kwh_mean"].alias("produced_kwh_mean"),
-        best["load_kwh_mean"].alias("load_kwh_mean"),
-        best["self_consumption_pct"].alias("self_consumption_pct"),
-        best["self_sufficiency_pct"].alias("self_sufficiency_pct"),
-        by_yield["tilt"].alias("yield_best_tilt"),
-        by_yield["azimuth"].alias("yield_best_azimuth"),
-        by_yield["self_kwh_mean"].alias("yield_best_self_kwh_mean"),
-        percent_of(best["self_kwh_mean"] - by_yield["self_kwh_mean"], by_yield["self_kwh_mean"]).alias("gain_pct"),
+        F.col("_self.tilt").alias("tilt"),
+        F.col("_self.azimuth").alias("azimuth"),
+        F.col("_self.produced_kwh_mean").alias("output_kwh"),
+        F.col("_self.self_kwh_mean").alias("used_kwh"),
+        F.col("_self.self_consumption_pct").alias("self_consumption_pct"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solargrid.functions.numeric import lower_band, percent_of, upper_band
-from solargrid.operators import compare, requests, selection
+from solargrid.operators import compare, plant, requests, selection
 from solargrid.operators import output_timing as timing
 from solargrid.operators import self_consumption as selfuse
 from solargrid.plans.analysis import HourlyAnalysis
@@ -174,45 +174,35 @@ def series_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests.series_completeness(facts, read_table(spark, tables_dir, "pv_datasets"))
 
 
-def self_consumption_scores(
-    spark: SparkSession,
-    tables_dir: str,
-    shape=selfuse.HOUSEHOLD_LOAD_SHAPE,
-    annual_kwh: float = selfuse.ANNUAL_LOAD_KWH_PER_KWP,
-    utc_offset_hours: int = selfuse.UTC_OFFSET_HOURS,
-) -> DataFrame:
-    """Every series scored by the energy a household uses of its output.
+def _self_consumption(spark: SparkSession, tables_dir: str) -> DataFrame:
+    capacity = plant.plant_capacity(plant.prepare_strings(read_table(spark, tables_dir, "plant_strings")))
+    profile = selfuse.household_load_profile(read_table(spark, tables_dir, "household_load"))
+    yearly = selfuse.yearly_self_consumption(
+        _analysis(spark, tables_dir).facts,
+        read_table(spark, tables_dir, "pv_datasets"),
+        selfuse.metered_plants(profile, capacity),
+    )
+    return selfuse.self_consumption_scores(yearly)
+
 
-    The load is ``shape`` (24 weights, local hours) scaled to ``annual_kwh``
-    per kWp of the dataset's system; the table behind a self-consumption
-    heatmap of each dataset.
+def self_consumption_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every series of a metered plant's site, scored by the energy the household uses of its output.
+
+    The load is the plant's own, as metered; the table behind a
+    self-consumption heatmap of each plant and dataset.
     """
-    facts = _analysis(spark, tables_dir).facts
-    datasets = read_table(spark, tables_dir, "pv_datasets")
-    yearly = selfuse.yearly_self_consumption(facts, datasets, shape, annual_kwh, utc_offset_hours)
-    scores = selfuse.self_consumption_scores(yearly).where(F.col("n_years") > 0)
-    return scores.select(
-        *SERIES, "n_years", "self_kwh_mean", "self_kwh_std", "produced_kwh_mean", "load_kwh_mean",
+    return _self_consumption(spark, tables_dir).where(F.col("n_years") > 0).select(
+        "plant_id", *SERIES, "n_years", "self_kwh_mean", "self_kwh_std", "produced_kwh_mean", "load_kwh_mean",
         "self_consumption_pct", "self_sufficiency_pct",
     )
 
 
-def self_consumption_optimum(
-    spark: SparkSession,
-    tables_dir: str,
-    shape=selfuse.HOUSEHOLD_LOAD_SHAPE,
-    annual_kwh: float = selfuse.ANNUAL_LOAD_KWH_PER_KWP,
-    utc_offset_hours: int = selfuse.UTC_OFFSET_HOURS,
-) -> DataFrame:
-    """Per site: the orientation whose output best covers a household's load.
+def self_consumption_optimum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per metered plant: the single orientation whose output covers most of its measured load.
 
-    Scored in each site's most complete dataset, next to the yield optimum
-    and the gain in self-consumed energy over it.
+    Scored in the most complete dataset of the plant's site.
     """
-    analysis = _analysis(spark, tables_dir)
-    datasets = read_table(spark, tables_dir, "pv_datasets")
-    yearly = selfuse.yearly_self_consumption(analysis.facts, datasets, shape, annual_kwh, utc_offset_hours)
-    return selfuse.self_consumption_optimum(selfuse.self_consumption_scores(yearly))
+    return selfuse.self_consumption_optimum(_self_consumption(spark, tables_dir))
 
 
 def output_timing(spark: SparkSession, tables_dir: str, utc_offset_hours: int = selfuse.UTC_OFFSET_HOURS) -> DataFrame:

@@ -13,33 +13,42 @@ facts AS (
         FROM parsed WHERE ts IS NOT NULL
     ) WHERE rn = 1
 ),
--- Household load: 24 weights for local hours 0..23 (UTC + 1), scaled to 1000 kWh
--- a year per kWp of the dataset's system (1 kWp when the dataset is unknown).
-shaped AS (
-    SELECT f.site_id, f.dataset_id, f.tilt, f.azimuth, CAST(year(f.time) AS INT) AS year, f.P / 1000.0 AS pv,
-           [0.55, 0.45, 0.40, 0.38, 0.38, 0.42, 0.60, 0.85, 0.95, 0.95, 0.95, 1.00,
-            1.10, 1.05, 0.95, 0.90, 0.95, 1.10, 1.35, 1.50, 1.45, 1.30, 1.05, 0.75][((hour(f.time) + 1) % 24) + 1]
-             / 21.33 * (1000.0 / 365.0) * COALESCE(d.peakpower, 1.0) AS load
-    FROM facts f LEFT JOIN pv_datasets d ON d.dataset_id = f.dataset_id
-    WHERE f.P IS NOT NULL
+-- Measured load: of the readings with a value the one sent last, as a mean per month and hour.
+readings AS (
+    SELECT plant_id, hour_start, load_kwh FROM (
+        SELECT *, row_number() OVER (PARTITION BY plant_id, hour_start ORDER BY sent_at DESC, load_kwh DESC) AS rn
+        FROM household_load WHERE load_kwh IS NOT NULL AND NOT isnan(load_kwh)
+    ) WHERE rn = 1
+),
+load_profile AS (
+    SELECT plant_id, month(hour_start) AS month, hour(hour_start) AS hour, AVG(load_kwh) AS load_kwh
+    FROM readings GROUP BY ALL
+),
+plants AS (
+    SELECT plant_id, ANY_VALUE(site_id) AS site_id,
+           CASE WHEN COUNT(module_count * module_kwp) = COUNT(*) THEN SUM(round(module_count * module_kwp, 4)) END AS kwp_total
+    FROM (SELECT DISTINCT * FROM plant_strings) GROUP BY plant_id
+),
+hours AS (
+    SELECT p.plant_id, f.site_id, f.dataset_id, f.tilt, f.azimuth, year(f.time) AS year, l.load_kwh AS load,
+           f.P / 1000.0 / d.peakpower * p.kwp_total AS output
+    FROM facts f
+    JOIN pv_datasets d ON d.dataset_id = f.dataset_id AND d.peakpower <> 0
+    JOIN plants p ON p.site_id = f.site_id AND p.kwp_total IS NOT NULL
+    JOIN load_profile l ON l.plant_id = p.plant_id AND l.month = month(f.time) AND l.hour = hour(f.time)
+    WHERE f.P IS NOT NULL AND NOT isnan(f.P)
 ),
 yearly AS (
-    SELECT site_id, dataset_id, tilt, azimuth, year, SUM(pv) AS produced_kwh, SUM(least(pv, load)) AS self_kwh,
-           SUM(load) AS load_kwh
-    FROM shaped GROUP BY ALL
+    SELECT plant_id, site_id, dataset_id, tilt, azimuth, year, SUM(output) AS produced_kwh,
+           SUM(least(output, load)) AS self_kwh, SUM(load) AS load_kwh
+    FROM hours GROUP BY ALL
 ),
 scores AS (
-    SELECT site_id, dataset_id, tilt, azimuth, COUNT(self_kwh) AS n_years, AVG(self_kwh) AS self_kwh_mean,
+    SELECT plant_id, site_id, dataset_id, tilt, azimuth, COUNT(*) AS n_years, AVG(self_kwh) AS self_kwh_mean,
            COALESCE(STDDEV_SAMP(self_kwh), 0) AS self_kwh_std, AVG(produced_kwh) AS produced_kwh_mean,
            AVG(load_kwh) AS load_kwh_mean
     FROM yearly GROUP BY ALL
 ),
-scored AS (
-    SELECT *,
-           CASE WHEN produced_kwh_mean <> 0 THEN self_kwh_mean / produced_kwh_mean * 100.0 END AS self_consumption_pct,
-           CASE WHEN load_kwh_mean <> 0 THEN self_kwh_mean / load_kwh_mean * 100.0 END AS self_sufficiency_pct
-    FROM scores
-),
 -- Each site's most complete dataset: most facts, a tie to the smaller id.
 dataset_rows AS (
     SELECT site_id, dataset_id, COUNT(*) AS n_rows FROM facts GROUP BY ALL
@@ -49,21 +58,12 @@ mcd AS (
         SELECT *, row_number() OVER (PARTITION BY site_id ORDER BY n_rows DESC, dataset_id) AS rn FROM dataset_rows
     ) WHERE rn = 1
 ),
-chosen AS (SELECT s.* FROM scored s JOIN mcd USING (site_id, dataset_id)),
-best_self AS (
-    SELECT * EXCLUDE (rn) FROM (
-        SELECT *, row_number() OVER (PARTITION BY site_id ORDER BY self_kwh_mean DESC, tilt, azimuth) AS rn
-        FROM chosen WHERE self_kwh_mean IS NOT NULL AND NOT isnan(self_kwh_mean)
-    ) WHERE rn = 1
-),
-best_yield AS (
+best AS (
     SELECT * EXCLUDE (rn) FROM (
-        SELECT *, row_number() OVER (PARTITION BY site_id ORDER BY produced_kwh_mean DESC, tilt, azimuth) AS rn
-        FROM chosen WHERE produced_kwh_mean IS NOT NULL AND NOT isnan(produced_kwh_mean)
+        SELECT *, row_number() OVER (PARTITION BY plant_id ORDER BY round(self_kwh_mean, 9) DESC, tilt, azimuth) AS rn
+        FROM scores JOIN mcd USING (site_id, dataset_id)
     ) WHERE rn = 1
 )
-SELECT b.site_id, b.dataset_id, 'self_consumption' AS goal, b.tilt, b.azimuth, b.n_years, b.self_kwh_mean,
-       b.self_kwh_std, b.produced_kwh_mean, b.load_kwh_mean, b.self_consumption_pct, b.self_sufficiency_pct,
-       y.tilt AS yield_best_tilt, y.azimuth AS yield_best_azimuth, y.self_kwh_mean AS yield_best_self_kwh_mean,
-       CASE WHEN y.self_kwh_mean <> 0 THEN (b.self_kwh_mean - y.self_kwh_mean) / y.self_kwh_mean * 100.0 END AS gain_pct
-FROM best_self b LEFT JOIN best_yield y USING (site_id, dataset_id)
+SELECT plant_id, site_id, tilt, azimuth, produced_kwh_mean AS output_kwh, self_kwh_mean AS used_kwh,
+       CASE WHEN produced_kwh_mean <> 0 THEN self_kwh_mean / produced_kwh_mean * 100.0 END AS self_consumption_pct
+FROM best

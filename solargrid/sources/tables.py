@@ -23,6 +23,7 @@ TABLE_COLUMNS: dict[str, list[str]] = {
     ],
     "comparison_presets": ["label", "tilt", "azimuth"],
     "reference_overrides": ["site_id", "tilt", "azimuth"],
+    "household_load": ["plant_id", "hour_start", "load_kwh", "sent_at"],
 }
 
 # Schema of the raw hourly table, for streaming reads that need it up front.

@@ -10,7 +10,7 @@ import pandas as pd
 
 TABLES = (
     "pv_sites", "pv_datasets", "pv_hourly", "fetch_log", "yield_payloads", "yield_cache",
-    "plant_strings", "comparison_presets", "reference_overrides",
+    "plant_strings", "comparison_presets", "reference_overrides", "household_load",
 )
 
 

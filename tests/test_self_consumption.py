@@ -1,4 +1,4 @@
-"""Self-consumption scores against a row-by-row computation in plain Python."""
+"""Self-consumption scores of metered plants against a row-by-row computation in plain Python."""
 
 from datetime import datetime
 
@@ -12,9 +12,16 @@ RAW_SCHEMA = (
     "site_id string, dataset_id bigint, tilt int, azimuth int, time string, P double, "
     "Gb_i double, Gd_i double, Gr_i double, H_sun double, T2m double, WS10m double, loaded_at timestamp_ntz"
 )
+LOAD_SCHEMA = "plant_id bigint, hour_start timestamp_ntz, load_kwh double, sent_at timestamp_ntz"
+CAPACITY_SCHEMA = "plant_id bigint, site_id string, kwp_total double"
+DATASET_SCHEMA = "dataset_id bigint, site_id string, peakpower double"
 EARLY = datetime(2024, 1, 1)
 LATE = datetime(2024, 2, 1)
 
+# Plants 1 and 2 share site a; plant 4 has no known capacity and plant 5 no meter.
+CAPACITY = [(1, "a", 10.0), (2, "a", 2.5), (3, "b", 1.0), (4, "a", None), (5, "a", 5.0)]
+SIZES = {1: 5.0, 9: 1.0}
+
 
 def _raw_rows():
     """Two sites, hand-built hours with odd rows among them.
@@ -22,8 +29,7 @@ def _raw_rows():
     Site a: a 5 kWp dataset (1), two orientations. East (35, -90) produces in the
     morning, south (35, 0) at noon; one south hour was loaded twice with a
     corrected value, one hour has no power and one stamp is bad. Site b: a
-    dataset (9) missing from the dataset table, so it counts as 1 kWp, with
-    two orientations of equal output.
+    1 kWp dataset (9) with two orientations of equal output.
     """
     rows = []
 
@@ -38,17 +44,23 @@ def _raw_rows():
     add("a", 1, 35, 0, "20190615:1210", 3000.0, LATE)  # the later copy wins
     add("a", 1, 35, 0, "20190615:1310", None)
     add("a", 1, 35, 0, "2019-06-15 14:10", 999.0)
+    add("a", 1, 35, 0, "20190715:1210", 4000.0)  # no load was measured in July
     for azi in (-10, 10):
-        add("b", 9, 30, azi, "20200101:2310", 80.0)
-        add("b", 9, 30, azi, "20200101:1110", 300.0)
+        add("b", 9, 30, azi, "20200601:2310", 80.0)
+        add("b", 9, 30, azi, "20200601:1110", 300.0)
     return rows
 
 
-def _brute_force(rows, sizes):
-    """Self-consumed energy per series and year, hour by hour, from the raw rows."""
-    load = selfuse.hourly_load_kwh(selfuse.HOUSEHOLD_LOAD_SHAPE, selfuse.ANNUAL_LOAD_KWH_PER_KWP)
+def _load_rows():
+    """Plant 1 uses most in the morning, plant 2 at noon; readings of one June day."""
+    use = {1: {6: 3.0, 7: 4.0, 11: 0.5, 12: 0.5}, 2: {6: 0.1, 7: 0.1, 11: 2.0, 12: 2.0}, 3: {11: 0.2, 23: 0.2}, 4: {11: 1.0}}
+    return [(plant, datetime(2023, 6, 1, hour), kwh, EARLY) for plant, hours in use.items() for hour, kwh in hours.items()]
+
+
+def _brute_force():
+    """Energies per plant, series and year, hour by hour, from the raw rows."""
     latest = {}
-    for site, ds, tilt, azi, stamp, p, *_, loaded in rows:
+    for site, ds, tilt, azi, stamp, p, *_, loaded in _raw_rows():
         try:
             t = datetime.strptime(stamp, "%Y%m%d:%H%M")
         except ValueError:
@@ -56,70 +68,61 @@ def _brute_force(rows, sizes):
         key = (site, ds, tilt, azi, t)
         if key not in latest or loaded > latest[key][1]:
             latest[key] = (p, loaded)
+    loads = {(plant, t.month, t.hour): kwh for plant, t, kwh, _ in _load_rows()}
     yearly = {}
-    for (site, ds, tilt, azi, t), (p, _) in latest.items():
-        if p is None:
-            continue
-        pv = p / 1000.0
-        need = load[(t.hour + selfuse.UTC_OFFSET_HOURS) % 24] * sizes.get(ds, 1.0)
-        acc = yearly.setdefault((site, ds, tilt, azi, t.year), [0.0, 0.0, 0.0])
-        acc[0] += pv
-        acc[1] += min(pv, need)
-        acc[2] += need
+    for plant, plant_site, kwp in CAPACITY:
+        for (site, ds, tilt, azi, t), (p, _) in latest.items():
+            need = loads.get((plant, t.month, t.hour))
+            if site != plant_site or None in (p, kwp, need):
+                continue
+            output = p / 1000.0 / SIZES[ds] * kwp
+            acc = yearly.setdefault((plant, ds, tilt, azi, t.year), [0.0, 0.0, 0.0])
+            acc[0] += output
+            acc[1] += min(output, need)
+            acc[2] += need
     return yearly
 
 
-@pytest.fixture(scope="module")
-def tables(spark):
-    raw = spark.createDataFrame(_raw_rows(), RAW_SCHEMA)
-    datasets = spark.createDataFrame([(1, "a", 5.0)], "dataset_id bigint, site_id string, peakpower double")
-    return raw, datasets
+def _yearly(spark, raw, loads, capacity, sizes):
+    datasets = spark.createDataFrame([(ds, "", kwp) for ds, kwp in sizes.items()], DATASET_SCHEMA)
+    profile = selfuse.household_load_profile(spark.createDataFrame(loads, LOAD_SCHEMA))
+    plants = selfuse.metered_plants(profile, spark.createDataFrame(capacity, CAPACITY_SCHEMA))
+    facts = conform_hourly(spark.createDataFrame(raw, RAW_SCHEMA), ["P"])
+    return selfuse.yearly_self_consumption(facts, datasets, plants)
+
 
+def _optimum(yearly):
+    return {r.plant_id: r for r in selfuse.self_consumption_optimum(selfuse.self_consumption_scores(yearly)).collect()}
 
-def test_yearly_matches_brute_force(tables):
-    raw, datasets = tables
-    facts = conform_hourly(raw, ["P"])
+
+def test_yearly_matches_brute_force(spark):
     got = {
-        (r.site_id, r.dataset_id, r.tilt, r.azimuth, r.year): (r.produced_kwh, r.self_kwh, r.load_kwh)
-        for r in selfuse.yearly_self_consumption(facts, datasets).collect()
+        (r.plant_id, r.dataset_id, r.tilt, r.azimuth, r.year): (r.produced_kwh, r.self_kwh, r.load_kwh)
+        for r in _yearly(spark, _raw_rows(), _load_rows(), CAPACITY, SIZES).where(F.col("self_kwh").isNotNull()).collect()
     }
-    want = _brute_force(_raw_rows(), {1: 5.0})
+    want = _brute_force()
     assert set(got) == set(want)
     for key, values in want.items():
         assert got[key] == pytest.approx(tuple(values), rel=1e-12), key
 
 
-def test_optimum_prefers_morning_output(tables):
-    raw, datasets = tables
-    facts = conform_hourly(raw, ["P"])
-    scores = selfuse.self_consumption_scores(selfuse.yearly_self_consumption(facts, datasets))
-    rows = {r.site_id: r for r in selfuse.self_consumption_optimum(scores).collect()}
-    a = rows["a"]
-    # South yields more (8.7 / 7.2 kWh a year) but the 5 kWp household needs
-    # little at noon, so the morning-heavy east side covers more of its load.
-    assert (a.tilt, a.azimuth) == (35, -90)
-    assert (a.yield_best_tilt, a.yield_best_azimuth) == (35, 0)
-    assert a.goal == selfuse.GOAL
-    assert a.n_years == 2
-    assert a.produced_kwh_mean == pytest.approx(4.5)
-    assert a.gain_pct > 0
-    want = _brute_force(_raw_rows(), {1: 5.0})
-    east = [want[("a", 1, 35, -90, y)][1] for y in (2019, 2020)]
-    assert a.self_kwh_mean == pytest.approx(sum(east) / 2)
-    assert a.self_consumption_pct == pytest.approx(a.self_kwh_mean / a.produced_kwh_mean * 100)
-    # Equal output: the tie goes to the lower azimuth; no gain over the yield choice.
-    b = rows["b"]
-    assert (b.tilt, b.azimuth) == (30, -10)
-    assert b.self_kwh_std == 0.0
-    assert b.gain_pct == pytest.approx(0.0)
-
-
-def test_south_wins_when_load_exceeds_output(tables):
-    raw, datasets = tables
-    facts = conform_hourly(raw, ["P"])
-    yearly = selfuse.yearly_self_consumption(facts, datasets, annual_kwh=1_000_000.0)
-    a = selfuse.self_consumption_optimum(selfuse.self_consumption_scores(yearly).where(F.col("site_id") == "a"))
-    r = a.collect()[0]
+def test_each_plant_gets_the_orientation_for_its_own_load(spark):
+    rows = _optimum(_yearly(spark, _raw_rows(), _load_rows(), CAPACITY, SIZES))
+    assert set(rows) == {1, 2, 3}
+    # Same site and same sun: the morning load is best met by east, the noon load by south.
+    assert (rows[1].site_id, rows[1].tilt, rows[1].azimuth) == ("a", 35, -90)
+    assert (rows[2].site_id, rows[2].tilt, rows[2].azimuth) == ("a", 35, 0)
+    # East at 10 kWp: 3 + 5 + 1 kWh a year, of which 3 + 4 + 0.5 are used.
+    assert rows[1].output_kwh == pytest.approx(9.0)
+    assert rows[1].used_kwh == pytest.approx(7.5)
+    assert rows[1].self_consumption_pct == pytest.approx(7.5 / 9.0 * 100)
+    # Equal output: the tie goes to the lower azimuth.
+    assert (rows[3].tilt, rows[3].azimuth) == (30, -10)
+
+
+def test_highest_yield_wins_when_load_exceeds_output(spark):
+    loads = [(1, datetime(2023, 6, 1, hour), 1000.0, EARLY) for hour in range(24)]
+    r = _optimum(_yearly(spark, _raw_rows(), loads, CAPACITY, SIZES))[1]
     assert (r.tilt, r.azimuth) == (35, 0)
     assert r.self_consumption_pct == pytest.approx(100.0)
 
@@ -135,19 +138,20 @@ def test_optimum_uses_the_most_complete_dataset(spark):
         ("c", 4, 40, 10, "20200601:1210", None),
         ("c", 4, 40, 10, "20200601:1310", None),
     ]
-    raw = spark.createDataFrame(
-        [(*r, None, None, None, None, None, None, EARLY) for r in rows], RAW_SCHEMA
-    )
-    datasets = spark.createDataFrame([], "dataset_id bigint, site_id string, peakpower double")
-    yearly = selfuse.yearly_self_consumption(conform_hourly(raw, ["P"]), datasets)
-    got = selfuse.self_consumption_optimum(selfuse.self_consumption_scores(yearly)).collect()
-    assert [(r.dataset_id, r.tilt, r.azimuth) for r in got] == [(4, 40, 10)]
-    assert got[0].produced_kwh_mean == pytest.approx(0.1)
-
-
-def test_load_shape_is_checked():
-    with pytest.raises(ValueError):
-        selfuse.hourly_load_kwh([1.0] * 23, 1000.0)
-    with pytest.raises(ValueError):
-        selfuse.hourly_load_kwh([0.0] * 24, 1000.0)
-    assert sum(selfuse.hourly_load_kwh(selfuse.HOUSEHOLD_LOAD_SHAPE, 365.0)) == pytest.approx(1.0)
+    raw = [(*r, None, None, None, None, None, None, EARLY) for r in rows]
+    loads = [(7, datetime(2023, 6, 1, hour), 1.0, EARLY) for hour in range(24)]
+    got = _optimum(_yearly(spark, raw, loads, [(7, "c", 1.0)], {3: 1.0, 4: 1.0}))
+    assert (got[7].tilt, got[7].azimuth) == (40, 10)
+    assert got[7].output_kwh == pytest.approx(0.1)
+    # Without the size of that dataset's system its output is unknown; the other dataset is no substitute.
+    assert _optimum(_yearly(spark, raw, loads, [(7, "c", 1.0)], {3: 1.0, 4: 0.0})) == {}
+
+
+def test_load_profile_takes_the_reading_sent_last(spark):
+    hour = datetime(2023, 6, 1, 8)
+    readings = [
+        (1, hour, 1.0, EARLY), (1, hour, 3.0, LATE), (1, hour, 3.0, LATE), (1, hour, None, datetime(2024, 3, 1)),
+        (1, datetime(2023, 6, 2, 8), 5.0, EARLY), (1, datetime(2023, 6, 3, 8), float("nan"), EARLY),
+    ]
+    got = selfuse.household_load_profile(spark.createDataFrame(readings, LOAD_SCHEMA)).collect()
+    assert [tuple(r) for r in got] == [(1, 6, 8, 2, 4.0)]
