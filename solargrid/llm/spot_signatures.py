@@ -1,7 +1,9 @@
 """Document fingerprints from spots: short chains of content words that follow very common words.
 
-Common words (anchors) are spread evenly over running text and rare in menus and boilerplate, so the chains
-after them sample what a document says. A fingerprint is the sorted set of its hashed chains. Two
+Common words (anchors) are spread evenly over running text, so the chains after them sample what a document
+says. Lists, tables and texts in other languages have few anchors or none; where a stretch is out of reach of
+the last anchor's chain, chains also start at words picked by their hash, so that signatures cover the whole
+text. A fingerprint is the sorted set of its hashed chains. Two
 fingerprints are compared by Jaccard similarity; sets whose lengths differ too much need no comparison, so a
 search for near duplicates only looks at neighbouring length classes.
 """
@@ -9,6 +11,8 @@ search for near duplicates only looks at neighbouring length classes.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,7 +33,9 @@ def with_spot_signatures(documents: DataFrame, text: str, name: str) -> DataFram
     """Adds ``name``: the sorted set of hashed chains of column ``text``; null or text without words has none.
 
     A chain is a content word that follows an anchor, with up to two content words after it. The start of
-    the text counts as an anchor, so any text with a content word has a signature.
+    the text counts as an anchor, so any text with a content word has a signature. Chains also start at
+    content words that no anchor's chain reaches, if their hash is not above those of the words beside them:
+    about every third word, whatever stands elsewhere in the text.
     """
     anchor = lambda word: word.isin(ANCHORS)
     # Each step is a column of its own: inside the lambdas it is then looked up, not computed again.
@@ -39,7 +45,13 @@ def with_spot_signatures(documents: DataFrame, text: str, name: str) -> DataFram
     # The list of words before is one longer, which leaves a last entry without a word.
     content = words.withColumn("_content", F.filter(spots, lambda x: (x["word"] != "") & ~anchor(x["word"])))
     chain = lambda x, i: F.concat_ws(" ", x["word"], *[F.get("_content", i + k)["word"] for k in range(1, CHAIN_WORDS)])
-    hashed = F.transform("_content", lambda x, i: F.when(x["spot"], F.crc32(chain(x, i))))
+    # Negative places are before the text, where get() finds nothing.
+    reached = lambda i: reduce(or_, [F.coalesce(F.get("_content", i - k)["spot"], F.lit(False)) for k in range(1, CHAIN_WORDS)])
+    # A word at either end of the text has one beside it only, and is compared with itself instead of the other.
+    beside = lambda x, i, k: F.xxhash64(F.coalesce(F.get("_content", i + k)["word"], x["word"]))
+    lowest = lambda x, i: F.xxhash64(x["word"]) <= F.least(beside(x, i, -1), beside(x, i, 1))
+    starts = lambda x, i: x["spot"] | (~reached(i) & lowest(x, i))
+    hashed = F.transform("_content", lambda x, i: F.when(starts(x, i), F.crc32(chain(x, i))))
     found = F.array_sort(F.array_distinct(F.array_compact(hashed)))
     return content.withColumn(name, F.coalesce(found, F.array().cast("array<bigint>"))).drop("_words", "_content")
 

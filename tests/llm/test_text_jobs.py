@@ -143,6 +143,17 @@ def test_signatures_and_pairs(spark, documents, no_documents):
     assert spot_signatures.with_next(no_documents.select("doc_id", "text"), "doc_id", ["text"]).count() == 0
 
 
+def test_signatures_cover_texts_without_common_words(spark):
+    # Made-up lists: the same first three words, then nothing in common; and one list with its last quarter replaced.
+    names = [f"item{i}" for i in range(400)]
+    texts = [names[:103], names[:3] + names[200:300], names[:75] + names[300:328]]
+    documents = spark.createDataFrame([(i, ", ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    whole, other, edited = (set(r.signatures) for r in spot_signatures.with_spot_signatures(documents, "text", "signatures").orderBy("doc_id").collect())
+    likeness = lambda a, b: len(a & b) / len(a | b)
+    assert min(len(whole), len(other)) > 20
+    assert likeness(whole, other) < 0.1 and 0.4 < likeness(whole, edited) < 0.8
+
+
 def test_next_row_wraps_around(documents, corpus):
     got = {r.doc_id: r.next_text for r in spot_signatures.with_next(documents.select("doc_id", "text"), "doc_id", ["text"]).collect()}
     ids = sorted(corpus)
