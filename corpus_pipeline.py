@@ -18,8 +18,9 @@ from solargrid.llm.segment_sampling import encode_samples
 from solargrid.llm.source_mix import mix_documents
 from solargrid.llm.tables import DOCUMENT_COLUMNS, read_documents, stage
 
-# Below this score a text is unlike every language the labelled documents are in.
-MIN_LANGUAGE_SCORE = 0.35
+# A text that shares nothing with the labelled documents scores 0.5, as nothing speaks for or against any
+# language; one in another language shares a little with them and scores up to about 0.6.
+MIN_LANGUAGE_SCORE = 0.6
 MIX_BLOCK_WORDS = 1024
 
 
