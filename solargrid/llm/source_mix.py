@@ -9,7 +9,7 @@ sources' totals.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solargrid.llm.ordering import with_position, with_running_totals
@@ -22,8 +22,8 @@ BLOCK_WORDS = 64
 OUTPUT_SHARDS = 16
 # A word with the white space before it, so that joined words give the text back.
 _SPACED_WORD = r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"
-# A prime: multiplying by it, modulo any block count that it doesn't divide, permutes the indexes.
-_STRIDE = 1_000_003
+# Enough for an even shuffle of up to some hundred million blocks.
+_SHUFFLE_ROUNDS = 48
 
 
 def source_targets(sizes: DataFrame, share: float = SHARE_OF_WORDS) -> DataFrame:
@@ -50,6 +50,20 @@ def source_targets(sizes: DataFrame, share: float = SHARE_OF_WORDS) -> DataFrame
     return filling.select("source", "source_size", target.cast("double").alias("target"))
 
 
+def shuffled_place(index: Column, count: Column, key: Column) -> Column:
+    """Where a pseudorandom permutation of 0 to ``count`` - 1, one for each ``key``, puts ``index``.
+
+    Each round pairs the places up, as x and c - x modulo ``count``, and swaps a pair or not by a hash of it
+    (a swap-or-not shuffle). So it permutes any count, and each row finds its place without the others.
+    """
+
+    def swap_or_not(x: Column, number: Column) -> Column:
+        other = F.pmod(F.pmod(F.xxhash64(key, number), count) - x, count)
+        return F.when(F.xxhash64(key, number, F.greatest(x, other)) % 2 == 0, other).otherwise(x)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_SHUFFLE_ROUNDS)), index, swap_or_not)
+
+
 def draw_blocks(sizes: DataFrame, block_words: int = BLOCK_WORDS, shards: int = OUTPUT_SHARDS, share: float = SHARE_OF_WORDS) -> DataFrame:
     """The spans of words that the mix takes from ``sizes(doc_id, source, size)``, and where they go.
 
@@ -76,13 +90,13 @@ def draw_blocks(sizes: DataFrame, block_words: int = BLOCK_WORDS, shards: int =
     rows = packed.join(plan, packed["source"].eqNullSafe(F.col("_s"))).withColumn("_begin", begin)
     last = F.floor((F.col("_begin") + F.col("size") - 1) / F.col("_block"))
     blocks = F.when(F.col("size") > 0, F.sequence(F.floor(F.col("_begin") / F.col("_block")), last))
-    spans = rows.withColumn("_index", F.explode_outer(blocks))
-    # Where the permutation puts the block: the slots below _part are drawn once more.
-    place = (F.pmod(F.col("_index") * _STRIDE + F.pmod(F.xxhash64("source"), F.lit(_STRIDE)), F.greatest("_blocks", F.lit(1))))
-    times = F.coalesce(F.col("_passes") + (place < F.col("_part")).cast("long"), F.lit(0))
+    place = shuffled_place(F.col("_index"), F.greatest("_blocks", F.lit(1).cast("long")), F.col("source"))
+    spans = rows.withColumn("_index", F.explode_outer(blocks)).withColumn("_place", place)
+    # The places below _part are drawn once more.
+    times = F.coalesce(F.col("_passes") + (F.col("_place") < F.col("_part")).cast("long"), F.lit(0))
     start = F.greatest(F.col("_begin"), F.col("_index") * F.col("_block"))
     end = F.least(F.col("_begin") + F.col("size"), (F.col("_index") + 1) * F.col("_block"))
-    spans = spans.withColumns({"_place": place, "_times": times, "first_word": start - F.col("_begin"), "_n": end - start})
+    spans = spans.withColumns({"_times": times, "first_word": start - F.col("_begin"), "_n": end - start})
     taken = spans.withColumn("_pass", F.explode_outer(F.when(F.col("_times") > 0, F.sequence(F.lit(1), F.col("_times")))))
     slot = (F.col("_pass") - 1) * F.col("_blocks") + F.col("_place")
     return taken.select(

@@ -128,6 +128,18 @@ def test_mix_meets_targets_and_slices_texts(documents, corpus, no_documents):
     assert mixed and all(r.text in corpus[r.doc_id] and r.n_chars == len(r.text) for r in mixed)
 
 
+def test_part_of_a_pass_is_spread_over_a_short_source(spark):
+    places = spark.range(1, 102).select("id", F.explode(F.expr("sequence(0L, id - 1)")).alias("i")).select(
+        "id", source_mix.shuffled_place(F.col("i"), F.col("id"), F.lit("a")).alias("place")
+    )
+    assert places.groupBy("id").agg(F.count_distinct("place").alias("n"), F.max("place").alias("m")).where("n <> id OR m <> id - 1").count() == 0
+    # 100 documents of one block each, half of which are taken a second time.
+    sizes = spark.range(100).select(F.col("id").alias("doc_id"), F.lit("a").alias("source"), F.lit(64).cast("long").alias("size"))
+    taken = {r.doc_id: r["count"] for r in source_mix.draw_blocks(sizes).groupBy("doc_id").count().collect()}
+    assert sum(taken.values()) == 150
+    assert sum(taken[i] != taken[i + 1] for i in range(99)) > 30
+
+
 def test_signatures_and_pairs(spark, documents, no_documents):
     signed = spot_signatures.with_spot_signatures(documents, "text", "signatures").select("doc_id", "signatures")
     rows = {r.doc_id: set(r.signatures) for r in signed.collect()}
