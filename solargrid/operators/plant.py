@@ -4,8 +4,8 @@ A string is a group of modules sharing one orientation. Its angles are
 snapped to the grid, its capacity is module_count x module_kwp, and its
 statistics are those of its grid cell scaled by capacity. Strings of one
 plant share the weather, so their spreads add linearly (not root-sum-square).
-A plant whose strings are not all matched gets null totals, while every other
-plant still gets its answer.
+A plant whose strings are not all matched, or not all of known capacity, gets
+null totals, while every other plant still gets its answer.
 """
 
 from __future__ import annotations
@@ -79,8 +79,10 @@ def plant_capacity(prepared: DataFrame) -> DataFrame:
 
 
 def plant_strings_count(prepared: DataFrame) -> DataFrame:
-    """Number of distinct strings per plant."""
-    return prepared.groupBy("plant_id").agg(F.count_distinct("string_id").alias("n_strings"))
+    """Number of distinct strings per plant, and whether each string's capacity is known."""
+    return prepared.groupBy("plant_id").agg(
+        F.count_distinct("string_id").alias("n_strings"), (F.count("kwp") == F.count("*")).alias("_known")
+    )
 
 
 def _cell_stats(stats: DataFrame, period: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -107,8 +109,8 @@ def scale_strings(prepared: DataFrame, stats: DataFrame, period: Sequence[str],
 def _plant_periods(prepared: DataFrame, period_values: Column, period: Sequence[str]) -> DataFrame:
     """Every plant with every period of the output grain (generated, no join)."""
     counts = plant_strings_count(prepared)
-    exploded = counts.select("plant_id", "n_strings", F.inline(period_values))
-    return exploded.select("plant_id", *period, "n_strings")
+    exploded = counts.select("plant_id", "n_strings", "_known", F.inline(period_values))
+    return exploded.select("plant_id", *period, "n_strings", "_known")
 
 
 def plant_totals(
@@ -120,7 +122,8 @@ def plant_totals(
 ) -> DataFrame:
     """Sum of measure x kWp per plant and period with n_strings and n_matched.
 
-    Totals are null when fewer strings matched than the plant has. When
+    Totals are null when fewer strings matched than the plant has, or when
+    any string's capacity is unknown. When
     ``period_values`` (an array of structs over ``period``) is given, every
     plant gets a row for every period, matched or not.
     """
@@ -139,7 +142,7 @@ def plant_totals(
         base = _plant_periods(prepared, period_values, period)
         out = base.join(matched, ["plant_id", *period], "left")
     n_matched = F.coalesce(F.col("n_matched"), F.lit(0).cast("bigint"))
-    complete = n_matched >= F.col("n_strings")
+    complete = (n_matched >= F.col("n_strings")) & F.col("_known")
     return out.select(
         "plant_id",
         *period,

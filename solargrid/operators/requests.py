@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solargrid.functions.calendar import hours_in_year
-from solargrid.functions.grid import AZIMUTH_AXIS, TILT_AXIS, Axis, on_grid
+from solargrid.functions.grid import AZIMUTH_AXIS, TILT_AXIS, Axis
 
 SERIES_ID = ["dataset_id", "tilt", "azimuth"]
 
@@ -39,9 +39,15 @@ def request_manifest(sites: DataFrame, start_year: int = 2005, end_year: int = 2
     )
 
 
-def yield_request_manifest(sites: DataFrame, year: int) -> DataFrame:
-    """One request for the yearly yield of ``year`` per site and grid orientation."""
-    return request_manifest(sites, year, year)
+def yield_request_manifest(sites: DataFrame, cached: DataFrame, year: int) -> DataFrame:
+    """One request for the yearly yield of ``year`` per site and grid orientation.
+
+    ``cached(site_id, year, tilt, azimuth)`` holds the entries of saved caches,
+    in any number; ``is_cached`` marks what a download can leave out.
+    """
+    saved = cached.where(F.col("year") == year).select("site_id", "tilt", "azimuth").distinct().withColumn("_saved", F.lit(True))
+    marked = request_manifest(sites, year, year).join(saved, ["site_id", "tilt", "azimuth"], "left")
+    return marked.withColumn("is_cached", F.col("_saved").isNotNull()).drop("_saved")
 
 
 def dataset_requests(datasets: DataFrame) -> DataFrame:
@@ -165,8 +171,3 @@ def yield_ingest_summary(runs: DataFrame, outcomes: DataFrame) -> DataFrame:
         F.count_if(attempted & ~good).alias("n_failed"),
         F.count_if(~attempted).alias("n_missing"),
     ).select("run_id", "site_id", "year", "n_requests", "n_good", "n_failed", "n_missing", "n_payloads")
-
-
-def grid_only(df: DataFrame) -> DataFrame:
-    """Rows whose (tilt, azimuth) is a cell of the default grid."""
-    return df.where(on_grid(F.col("tilt"), F.col("azimuth")))

@@ -11,7 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solargrid.operators import selection, stats
+from solargrid.operators import partials, selection, stats
 from solargrid.sources.hourly import SERIES_KEY, conform_hourly
 from solargrid.sources.tables import read_table
 
@@ -21,7 +21,7 @@ ANALYSED_MEASURES = ["P"]
 
 
 def staging_path(folder: str) -> str:
-    """Where ``HourlyAnalysis.staged`` writes the facts and dataset choice."""
+    """Where ``HourlyAnalysis.staged`` writes the partial results."""
     return f"{folder.rstrip('/')}/staged"
 
 
@@ -51,27 +51,18 @@ class HourlyAnalysis:
 
     @classmethod
     def staged(cls, spark: SparkSession, facts: DataFrame, folder: str) -> HourlyAnalysis:
-        """Analysis over ``facts`` written once as Parquet below ``folder``.
-
-        For jobs that derive several tables from the same facts: the facts
-        are de-duplicated once and stored in the run's shared folder, each
-        table then reads the stored copy (partial aggregation, no
-        de-duplicating shuffle) and the lineage to the raw rows is cut, so a
-        lost executor costs a re-read instead of a recomputation. Unlike a
-        cached copy, the facts hold no executor memory or local disk. The
-        dataset choice every per-site table joins is stored too (one key-only
-        count per dataset), so it is computed once. The caller removes
-        ``staging_path(folder)`` when its outputs are written.
+        """Analysis over partial results of ``facts``, written once as Parquet below ``folder``.
+
+        For jobs that derive several tables from the same facts: one pass over
+        them leaves about a dozenth of their rows, from which every table is
+        merged. The lineage to the facts is cut, so a lost executor costs a
+        re-read instead of a recomputation, and no executor memory holds
+        anything. The caller removes ``staging_path(folder)`` when its outputs
+        are written.
         """
-        root = staging_path(folder)
-        facts.select(*SERIES_KEY, "time", *ANALYSED_MEASURES).write.mode("overwrite").parquet(f"{root}/facts")
-        stored = spark.read.parquet(f"{root}/facts")
-        rows = stored.groupBy("site_id", "dataset_id").agg(F.count(F.lit(1)).alias("n_rows"))
-        selection.most_complete_dataset(rows).write.mode("overwrite").parquet(f"{root}/dataset_choice")
-        return cls(
-            stored.select(*SERIES_KEY, "time", *ANALYSED_MEASURES),
-            spark.read.parquet(f"{root}/dataset_choice"),
-        )
+        path = staging_path(folder)
+        partials.partial_statistics(facts).write.mode("overwrite").parquet(path)
+        return PartialAnalysis(spark.read.schema(partials.PARTIAL_DDL).parquet(path))
 
     @cached_property
     def yearly_counts(self) -> DataFrame:
@@ -145,6 +136,35 @@ class HourlyAnalysis:
         return selection.best_worst_ratio(self.annual_counts)
 
 
+class PartialAnalysis(HourlyAnalysis):
+    """The same tables, merged from stored partial results instead of the facts."""
+
+    def __init__(self, stored: DataFrame):
+        """``stored`` comes from ``partials.partial_statistics``."""
+        self._partials = stored
+        self._dataset_choice = None
+
+    @cached_property
+    def yearly_counts(self) -> DataFrame:
+        return partials.yearly_energy(self._partials)
+
+    @cached_property
+    def monthly(self) -> DataFrame:
+        return partials.monthly_energy(self._partials)
+
+    @cached_property
+    def daily(self) -> DataFrame:
+        return partials.daily_energy(self._partials)
+
+    @cached_property
+    def diurnal_profile(self) -> DataFrame:
+        return partials.profile(self._partials, ["hour"])
+
+    @cached_property
+    def diurnal_by_month(self) -> DataFrame:
+        return partials.profile(self._partials, ["month", "hour"])
+
+
 class StoredStatistics:
     """The statistics tables written by the analysis job, read back.
 

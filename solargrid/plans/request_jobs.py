@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from solargrid.operators import requests
 from solargrid.sources.hourly import parse_hourly
 from solargrid.sources.tables import read_table
+from solargrid.sources.yield_cache import read_yield_cache
 
 
 def request_manifest(spark: SparkSession, tables_dir: str, start_year: int = 2005, end_year: int = 2020) -> DataFrame:
     return requests.request_manifest(read_table(spark, tables_dir, "pv_sites"), start_year, end_year)
 
 
-def yield_request_manifest(spark: SparkSession, tables_dir: str, year: int = 2020) -> DataFrame:
-    return requests.yield_request_manifest(read_table(spark, tables_dir, "pv_sites"), year)
+def yield_request_manifest(spark: SparkSession, tables_dir: str, year: int = 2023) -> DataFrame:
+    cached = read_yield_cache(read_table(spark, tables_dir, "yield_cache"))
+    return requests.yield_request_manifest(read_table(spark, tables_dir, "pv_sites"), cached, year)
 
 
 def latest_fetch_log(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -138,3 +138,22 @@ def merge_yield_cache(spark: SparkSession, tables_dir: str) -> DataFrame:
     merged = yield_cache.merge_yield_cache(read_table(spark, tables_dir, "yield_cache"))
     yield_cache.write_yield_cache(merged, new_run_dir(spark, "merge_yield_cache"))
     return merged
+
+
+def update_yield_cache(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Adds the answers of all yield runs to the saved caches; returns every entry.
+
+    The updated documents are written as JSON by site. Nothing that is cached
+    changes, and orientations without a good answer stay absent.
+    """
+    root = new_run_dir(spark, "update_yield_cache")
+    merged = yield_cache.merge_yield_cache(read_table(spark, tables_dir, "yield_cache"))
+    runs = _runs(spark, tables_dir).groupBy("run_id").agg(F.min("run_ts").alias("run_ts"))
+    answers = yield_summary_table(spark, tables_dir).join(runs, "run_id")
+    yield_cache.updated_entries(merged, answers).write.parquet(f"{root}/entries")
+    entries = spark.read.parquet(f"{root}/entries")
+    documents = yield_cache.updated_documents(merged, entries, read_table(spark, tables_dir, "pv_sites"))
+    yield_cache.write_yield_cache(documents, f"{root}/documents")
+    return entries.select(
+        "site_id", "year", *yield_cache.entry_angles("key"), F.col("value.E_y").alias("E_y"), F.col("value.E_m").alias("E_m"), "is_new"
+    )

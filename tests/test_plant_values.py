@@ -68,8 +68,20 @@ def test_profile_of_one_orientation(spark):
     assert [tuple(r) for r in found.collect()] == [("r", 11, 5.0, 2.0, 3.0, 7.0), ("s", 12, 9.0, 1.0, 7.0, 11.0)]
 
 
-def test_yield_requests_cover_the_grid_for_one_year(spark):
+def test_totals_are_unknown_when_a_capacity_is(spark, monthly):
+    rows = [*ROWS, (3, 8, "s", "a", 4, 0.5, 30.0, 0.0), (4, 8, "s", "b", 4, None, 30.0, 90.0)]
+    prepared = plant.prepare_strings(spark.createDataFrame(rows, STRINGS))
+    found = {r.plant_id: (r.n_matched, r.E_m_mean, r.E_m_std, r.lower, r.upper) for r in plant.plant_monthly(prepared, monthly).where("month = 1").collect()}
+    assert found == {9: (2, 80.0, 38.0, 42.0, 118.0), 8: (2, None, None, None, None)}
+    profile = spark.createDataFrame([("s", 30, a, 6, 12, 100.0, 60.0) for a in (0, 90)], CELL + "month int, hour int, P_mean double, P_std double")
+    peaks = plant.plant_peak_power(plant.plant_diurnal_by_month(prepared, profile)).collect()
+    assert {r.plant_id: r.peak_W for r in peaks} == {9: 800.0, 8: None}
+
+
+def test_yield_requests_cover_the_grid_and_mark_cached_cells(spark):
     sites = spark.createDataFrame([("s", 48.5, 9.5, 1.0, 14.0)], "site_id string, lat double, lon double, peakpower double, loss double")
-    found = requests.yield_request_manifest(sites, 2019).collect()
+    cached = [("s", 2019, 30, -90), ("s", 2019, 30, -90), ("s", 2020, 35, 0), ("s", None, 40, 0), ("other", 2019, 0, 0)]
+    found = requests.yield_request_manifest(sites, spark.createDataFrame(cached, "site_id string, year int, tilt int, azimuth int"), 2019).collect()
     assert len({(r.tilt, r.azimuth) for r in found}) == len(found) == 703
     assert {(r.lat, r.loss, r.startyear, r.endyear) for r in found} == {(48.5, 14.0, 2019, 2019)}
+    assert [(r.tilt, r.azimuth) for r in found if r.is_cached] == [(30, -90)]
