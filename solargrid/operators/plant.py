@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from solargrid.functions.calendar import DAYS_PER_YEAR, month_of_day
 from solargrid.functions.grid import AZIMUTH_AXIS, TILT_AXIS, Axis, snap
-from solargrid.functions.numeric import lower_band, ratio, upper_band
+from solargrid.functions.numeric import lower_band, not_nan, ratio, upper_band
 from solargrid.functions.ranking import pick_one
 
 CELL_KEY = ["site_id", "tilt_grid", "azimuth_grid"]
@@ -65,6 +65,31 @@ def prepare_strings(
     )
 
 
+def snap_to_loaded_angles(strings: DataFrame, annual: DataFrame) -> DataFrame:
+    """Each distinct string row with the nearest angles that its site's data has.
+
+    ``annual`` holds the annual statistics of one dataset per site. Its
+    distinct tilts and azimuths are the site's axes, at any spacing. Each angle
+    moves on its own, by plain distance; a tie goes to the smaller value.
+    ``has_data`` tells whether the two meet in a loaded orientation. Angles
+    that are null or NaN, and sites without data, give null.
+    """
+    axes = annual.groupBy(F.col("site_id").alias("_site")).agg(F.collect_set("tilt").alias("_tilts"), F.collect_set("azimuth").alias("_azimuths"))
+
+    def nearest(axis: str, angle: str) -> Column:
+        distances = F.transform(axis, lambda v: F.struct(F.abs(v - F.col(angle)).alias("apart"), v.alias("v")))
+        return F.when(not_nan(F.col(angle)), F.array_min(distances)["v"])
+
+    moved = strings.distinct().join(axes, F.col("site_id") == F.col("_site"), "left").select(
+        "string_id", "plant_id", "site_id", "tilt", "azimuth",
+        nearest("_tilts", "tilt").alias("tilt_near"), nearest("_azimuths", "azimuth").alias("azimuth_near"),
+    )
+    loaded = annual.select("site_id", F.col("tilt").alias("tilt_near"), F.col("azimuth").alias("azimuth_near"), F.lit(True).alias("_loaded"))
+    return moved.join(loaded, ["site_id", "tilt_near", "azimuth_near"], "left").select(
+        *moved.columns, F.col("_loaded").isNotNull().alias("has_data")
+    )
+
+
 def plant_capacity(prepared: DataFrame) -> DataFrame:
     """Installed kWp per plant: the sum of rounded string capacities.
 

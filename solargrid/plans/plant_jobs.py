@@ -7,7 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solargrid.operators import plant
+from solargrid.operators import energy_balance, plant
+from solargrid.operators.self_consumption import household_load_profile as load_profile
 from solargrid.plans.analysis import HourlyAnalysis, staging_path
 from solargrid.session import new_run_dir
 from solargrid.sources.files import remove_tree
@@ -36,6 +37,25 @@ def plant_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plant.plant_capacity(_prepared(spark, tables_dir)).select("plant_id", "site_id", "n_strings", "kwp_total")
 
 
+def snap_to_loaded_angles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    analysis = HourlyAnalysis.from_tables(spark, tables_dir)
+    return plant.snap_to_loaded_angles(_strings(spark, tables_dir), analysis.chosen(analysis.annual_stats))
+
+
+def household_load_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean metered load per plant, calendar month and hour of day."""
+    return load_profile(read_table(spark, tables_dir, "household_load"))
+
+
+def plant_self_consumption(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected output of each metered plant against its measured load, per calendar month."""
+    readings = read_table(spark, tables_dir, "household_load")
+    metered = _prepared(spark, tables_dir).join(readings.select("plant_id").distinct(), "plant_id", "left_semi")
+    analysis = HourlyAnalysis.from_tables(spark, tables_dir)
+    output = energy_balance.hourly_output(metered, analysis.chosen(analysis.facts), read_table(spark, tables_dir, "pv_datasets"))
+    return energy_balance.monthly_balance(metered, output, load_profile(readings))
+
+
 def scale_strings_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     analysis = HourlyAnalysis.from_tables(spark, tables_dir)
     return plant.scale_strings(
