@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solargrid.functions.calendar import DAYS_PER_YEAR
-from solargrid.functions.numeric import sample_std
+from solargrid.functions.numeric import percent_of, sample_std
 from solargrid.sources.hourly import SERIES_KEY
 
 # Period columns added to the series key for each energy grain.
@@ -88,6 +88,13 @@ def annual_stats_with_counts(yearly_counts: DataFrame) -> DataFrame:
     )
 
 
+def variation_coefficient(annual: DataFrame) -> DataFrame:
+    """Year-to-year variation of annual energy in percent of the mean, per series."""
+    return annual.select(
+        *SERIES_KEY, "E_y_mean", "E_y_std", percent_of(F.col("E_y_std"), F.col("E_y_mean")).alias("cv_pct")
+    )
+
+
 def monthly_stats(monthly: DataFrame) -> DataFrame:
     """Mean and std across years of each calendar month's total per series."""
     return _across_years(monthly, "E_m", ["month"], "E_m")

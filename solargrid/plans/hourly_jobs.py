@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solargrid.functions.numeric import lower_band, percent_of, upper_band
-from solargrid.operators import compare, plant, requests, selection
+from solargrid.operators import compare, plant, requests, stats
 from solargrid.operators import output_timing as timing
 from solargrid.operators import self_consumption as selfuse
 from solargrid.plans.analysis import HourlyAnalysis
-from solargrid.sources.hourly import FACT_COLUMNS, conform_hourly, hourly_rejects as reject_rows
+from solargrid.session import new_run_dir
+from solargrid.sources.hourly import conform_hourly, hourly_rejects as reject_rows
 from solargrid.sources.tables import read_table
 
 SERIES = ["site_id", "dataset_id", "tilt", "azimuth"]
@@ -24,9 +25,9 @@ def _analysis(spark: SparkSession, tables_dir: str) -> HourlyAnalysis:
     return HourlyAnalysis.from_tables(spark, tables_dir)
 
 
-def conformed_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The conformed facts of ``pv_hourly`` without writing them."""
-    return conform_hourly(read_table(spark, tables_dir, "pv_hourly")).select(*FACT_COLUMNS)
+def _stored_analysis(spark: SparkSession, tables_dir: str, job: str) -> HourlyAnalysis:
+    """For jobs that join several statistics: partial results stored once, so the facts are read once."""
+    return HourlyAnalysis.staged(spark, _analysis(spark, tables_dir).facts, new_run_dir(spark, job))
 
 
 def hourly_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,10 +85,7 @@ def most_complete_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def variation_coefficient(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Year-to-year variation of annual energy in percent of the mean."""
-    a = _analysis(spark, tables_dir).annual_stats
-    return a.select(
-        *SERIES, "E_y_mean", "E_y_std", percent_of(F.col("E_y_std"), F.col("E_y_mean")).alias("cv_pct")
-    )
+    return stats.variation_coefficient(_analysis(spark, tables_dir).annual_stats)
 
 
 def annual_band(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,7 +136,7 @@ def orientation_peak_power(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compare_orientations_diurnal(spark: SparkSession, tables_dir: str, months: tuple[int, ...] = (1, 6)) -> DataFrame:
-    analysis = _analysis(spark, tables_dir)
+    analysis = _stored_analysis(spark, tables_dir, "compare_orientations_diurnal")
     return compare.compare_diurnal(
         analysis.diurnal_by_month,
         _reference(spark, tables_dir, analysis),
@@ -148,7 +146,7 @@ def compare_orientations_diurnal(spark: SparkSession, tables_dir: str, months: t
 
 
 def compare_orientations_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    analysis = _analysis(spark, tables_dir)
+    analysis = _stored_analysis(spark, tables_dir, "compare_orientations_monthly")
     return compare.compare_monthly(
         analysis.monthly_stats,
         _reference(spark, tables_dir, analysis),

@@ -67,8 +67,12 @@ def yield_surface_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def statistics_surface_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mean and std surfaces of each site's most complete hourly dataset."""
-    analysis = HourlyAnalysis.from_tables(spark, tables_dir)
+    """Mean and std surfaces of each site's most complete hourly dataset.
+
+    The facts are reduced once to stored partial results, which all of it is merged from.
+    """
+    facts = HourlyAnalysis.from_tables(spark, tables_dir).facts
+    analysis = HourlyAnalysis.staged(spark, facts, new_run_dir(spark, "statistics_surfaces"))
     return surfaces.statistics_surfaces(analysis.chosen(analysis.annual_stats), analysis.chosen(analysis.monthly_stats))
 
 
