@@ -71,15 +71,15 @@ def resample(documents: DataFrame, targets: DataFrame, share: float) -> DataFram
     """Marks the ``share`` of ``documents(doc_id, text)`` drawn in proportion to their likeness to ``targets``.
 
     One row per document: ``doc_id``, ``log_weight``, ``sample_key`` (the weight with its noise, which
-    depends on ``doc_id`` alone), ``rank`` by falling key, and ``kept``. Text without words weighs as much
-    as its empty product, 0. Equal keys rank by ``doc_id``. Without targets the weights hardly differ and
+    depends on ``doc_id`` alone), ``rank`` by falling key, and ``kept``. Text without words, null
+    included, has no weight and ranks last. Equal keys rank by ``doc_id``. Without targets the weights hardly differ and
     the sample is nearly uniform. Other columns are ignored.
     """
     ratios = log_ratios(documents, targets)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            weights = [float(ratios[grams].sum()) for grams in _grams(batch.column("text"))]
+            weights = [float(ratios[grams].sum()) if len(grams) else None for grams in _grams(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(weights, pa.float64())], ["doc_id", "log_weight"])
 
     weighed = documents.select("doc_id", "text").mapInArrow(weigh, "doc_id BIGINT, log_weight DOUBLE")

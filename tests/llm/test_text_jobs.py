@@ -232,3 +232,5 @@ def test_resampling_prefers_texts_like_the_targets(spark, documents, no_document
     assert shares[1] > 0.85 and shares[0] < 0.3
     sampled = importance_sampling.resample(documents, documents.where("doc_id < 60"), 0.5).collect()
     assert sum(r.kept for r in sampled) == round(len(corpus) * 0.5)
+    by_rank = [(r.doc_id, r.log_weight) for r in sorted(sampled, key=lambda r: r.rank)]
+    assert by_rank[-3:] == [(1, None), (4, None), (7, None)] and all(weight is not None for _, weight in by_rank[:-3])
