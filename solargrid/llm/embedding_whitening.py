@@ -14,6 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.mllib.common import callMLlibFunc
 from pyspark.mllib.linalg import Matrices
@@ -116,7 +117,8 @@ def whiten(vectors: DataFrame, components: int = COMPONENTS) -> DataFrame:
         return spark.createDataFrame([], RESULT_DDL)
     n, *sums = distinct.agg(F.count("*"), *[F.sum(F.col("x")[i]) for i in range(first["size"])]).first()
     centre = np.array([round(s / n) for s in sums])
-    blocks = _blocks(distinct, centre, n)
+    # Both products read the blocks several times; a lost executor's are built again from the stored vectors.
+    blocks = _blocks(distinct, centre, n).persist(StorageLevel.MEMORY_AND_DISK)
     fitted = _fit(blocks, n, sums, centre, components)
 
     used = np.nan_to_num(fitted.axes)
@@ -126,6 +128,7 @@ def whiten(vectors: DataFrame, components: int = COMPONENTS) -> DataFrame:
     found = callMLlibFunc("getIndexedRows", projected._java_matrix_wrapper._java_model)
     whitened = F.zip_with(vector_to_array("vector"), F.lit(rest.tolist()), lambda v, r: v - r)
     found = stage(found.select("index", whitened.alias("whitened")), "whitened-vectors")
+    blocks._java_matrix_wrapper._java_model.blocks().unpersist(False)
 
     deviation = F.aggregate(
         F.zip_with("x", F.lit(sums).cast("array<bigint>"), lambda x, s: x * F.lit(n) - s), F.lit(0).cast("bigint"), lambda total, d: total + d * d
