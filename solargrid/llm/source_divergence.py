@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from solargrid.functions.joins import BROADCAST_ROW_LIMIT
 from solargrid.llm.hashing import text_chunks
 from solargrid.llm.ragged import bounds_of, take_lists
 from solargrid.llm.tables import read_documents, stage
@@ -180,14 +181,18 @@ def divergence(documents: DataFrame, min_documents: int = MIN_DOCUMENTS, top: in
         "kept-terms",
     )
 
-    terms = kept.groupBy("lang").agg(F.count("*").alias("n_terms"), F.sum("count").alias("total"))
+    terms = kept.groupBy("lang").agg(F.count("*").alias("n_terms"), F.sum("count").alias("lang_total"))
     totals = kept.select("lang", F.explode("by_source").alias("source", "count")).groupBy("lang", "source").agg(F.sum("count").alias("total"))
     group = F.struct("source", F.coalesce("total", F.lit(0).cast("bigint")).alias("total"))
     groups = texts.select("lang", "source").distinct().join(totals, ["lang", "source"], "left")
-    languages = stage(groups.groupBy("lang").agg(F.sort_array(F.collect_list(group)).alias("groups")), "sources-by-language")
+    languages = groups.groupBy("lang").agg(F.sort_array(F.collect_list(group)).alias("groups")).join(terms, "lang", "left")
+    languages = stage(languages, "sources-by-language")
+    n_groups = languages.agg(F.sum(F.size("groups"))).first()[0] or 0
+    # Nearly all terms may be of one language, so they are dealt out by language only if there is no other way.
+    by_language = F.broadcast(languages) if n_groups <= BROADCAST_ROW_LIMIT else languages
 
     of_group = lambda g: _chance(F.coalesce(F.try_element_at("by_source", g["source"]), F.lit(0).cast("bigint")), g["total"], F.col("n_terms"))
-    chances = kept.join(terms.withColumnRenamed("total", "lang_total"), "lang").join(languages, "lang").select(
+    chances = kept.join(by_language, "lang").select(
         "lang", "term", "by_source", "groups", F.transform("groups", of_group).alias("p"),
         _chance(F.col("count"), F.col("lang_total"), F.col("n_terms")).alias("q"),
     )
