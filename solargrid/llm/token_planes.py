@@ -11,13 +11,13 @@ and a lost task leaves nothing behind.
 
 from __future__ import annotations
 
+import ctypes
 import os
-from array import array
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -25,17 +25,15 @@ from pyspark.sql import functions as F
 
 from solargrid.llm.hashing import row_runs, text_bytes
 from solargrid.llm.ordering import with_running_totals
-from solargrid.llm.ragged import bounds_of, take_lists
+from solargrid.llm.ragged import bounds_of
 from solargrid.llm.tables import read_documents
+from solargrid.llm.word_bpe import WordBpe
 from solargrid.session import new_run_dir
 
 END_ID = 1
 CHUNK_IDS = 65_536
 SEGMENT_IDS = 1_000_000
-_CACHED_WORDS = 150_000
 _RUN_BYTES = 1_000_000
-_WORDS_AT_ONCE = 4_096
-_MARKS = (",", ".")
 
 SEGMENT_DDL = (
     "part INT, segment INT, n_ids BIGINT, doc_ids ARRAY<BIGINT>, doc_tokens ARRAY<BIGINT>, "
@@ -65,64 +63,14 @@ def from_planes(parts: list[bytes], n_ids: int, planes: str) -> np.ndarray:
     return np.ascontiguousarray(rows.T).view("<u4").ravel()
 
 
-class WordEncoder:
-    """Encodes texts word by word, each distinct word once.
+_encoders: dict[str, WordBpe] = {}
 
-    The tokenizer drops white space and never joins characters across it, so a text's ids are those of
-    its words in a row. A comma or full stop after a letter is a token of its own.
-    """
 
-    def __init__(self, tokenizer_file: str) -> None:
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._known: dict[str, bytes] = {}
-        encode = lambda mark: self._tokenizer.encode(mark, add_special_tokens=False).ids
-        self._marks = {mark: array("I", encode(mark)).tobytes() for mark in ("", *_MARKS)}
-
-    def _learn(self, words: list[str]) -> None:
-        """Finds the ids of new words, as bytes of little-endian 32-bit numbers."""
-        known, merge = self._known, self._tokenizer.model.tokenize
-        mixed = []
-        for word in words:
-            stem, mark = (word[:-1], word[-1]) if word[-1:] in _MARKS and word[-2:-1].isalpha() else (word, "")
-            if stem.isascii() and stem.isalpha():
-                # A run of plain letters is one unit: only its case changes before the merges.
-                ids = array("I", [token.id for token in merge(stem.lower())])
-                known[word] = ids.tobytes() + self._marks[mark]
-            else:
-                mixed.append(word)
-        # In small lots, as the library's results are many times larger than the ids.
-        for first in range(0, len(mixed), _WORDS_AT_ONCE):
-            lot = mixed[first : first + _WORDS_AT_ONCE]
-            for word, code in zip(lot, self._tokenizer.encode_batch_fast(lot, add_special_tokens=False)):
-                known[word] = array("I", code.ids).tobytes()
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts in a row, and the number of ids of each text."""
-        lists = pc.ascii_split_whitespace(texts)
-        words = lists.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        self._learn([word for word in distinct if word not in self._known])
-        codes = list(map(self._known.__getitem__, distinct))
-        flat = np.frombuffer(b"".join(codes), "<u4")
-        lengths = np.fromiter(map(len, codes), np.int64, len(codes)) // 4
-        at = words.indices.to_numpy()
-        ids = take_lists(flat, bounds_of(lengths)[:-1][at], lengths[at])
-        ends = bounds_of(pc.list_value_length(lists).to_numpy())
-        return ids, np.diff(bounds_of(lengths[at])[ends])
-
-
-_encoders: dict[str, WordEncoder] = {}
-
-
-def _encoder(tokenizer_file: str) -> WordEncoder:
+def _encoder(tokenizer_file: str) -> WordBpe:
     """One encoder per worker, so that its words serve later tasks."""
     if tokenizer_file not in _encoders:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        _encoders[tokenizer_file] = WordEncoder(tokenizer_file)
+        _encoders[tokenizer_file] = WordBpe(tokenizer_file)
     return _encoders[tokenizer_file]
 
 
@@ -130,6 +78,13 @@ def _with_end_ids(ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.insert(ids, np.cumsum(lengths), END_ID)
 
 
+def _give_back_memory() -> None:
+    """Returns freed memory to the system, as the worker process lives on and later tasks start with it."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def pack_segment(part: int, segment: int, doc_ids: list[int], doc_tokens: list[int], ids: np.ndarray, planes: str) -> dict:
     compress = zstandard.ZstdCompressor(level=3).compress
     packed = [compress(p) for at in range(0, len(ids), CHUNK_IDS) for p in to_planes(ids[at : at + CHUNK_IDS], planes)]
@@ -168,7 +123,8 @@ def write_token_planes(documents: DataFrame, path: str, tokenizer_file: str, pla
         for batch in batches:
             texts = batch.column("text").fill_null("")
             for first, last in row_runs(text_bytes(texts)[1], _RUN_BYTES):
-                ids, lengths = encoder.encode(texts.slice(first, last - first))
+                ids, bounds = encoder.encode(texts.slice(first, last - first))
+                lengths = np.diff(bounds)
                 waiting.append(_with_end_ids(ids, lengths))
                 doc_ids += batch.column("doc_id").slice(first, last - first).to_pylist()
                 tokens += (lengths + 1).tolist()
@@ -179,6 +135,7 @@ def write_token_planes(documents: DataFrame, path: str, tokenizer_file: str, pla
         if doc_ids:
             row = pack_segment(part, segment, doc_ids, tokens, np.concatenate(waiting), planes)
             yield pa.RecordBatch.from_pylist([row], _SEGMENT)
+        _give_back_memory()
 
     ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
     ordered.mapInArrow(encode, SEGMENT_DDL).write.parquet(path)
@@ -203,6 +160,7 @@ def read_token_planes(spark: SparkSession, path: str) -> DataFrame:
                     ],
                     ["doc_id", "start", "n_tokens", "ids"],
                 )
+        _give_back_memory()
 
     segments = spark.read.schema(SEGMENT_DDL).parquet(path)
     starts = with_running_totals(segments.select("part", "segment", "n_ids"), ["part", "segment"], {"first_id": "n_ids"})

@@ -8,9 +8,7 @@ tested for all neighbours of many words at once. Only words that fail are merged
 
 from __future__ import annotations
 
-import json
 import os
-import re
 from array import array
 from collections.abc import Iterator
 
@@ -21,12 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solargrid.llm.hashing import row_runs, text_bytes
-from solargrid.llm.ragged import bounds_of, take_lists
+from solargrid.llm.ragged import bounds_of
 from solargrid.llm.tables import read_documents
+from solargrid.llm.word_bpe import WordBpe, read_settings
 
 _RUN_BYTES = 1_000_000
-_CACHED = 300_000
-_CHUNKS_AT_ONCE = 20_000
 _HEAD = 4
 # Stands for the end of a word; byte-level words hold no space.
 _END = " "
@@ -93,21 +90,13 @@ class MergeTable:
         return fits
 
 
-class VerifiedBpe:
-    """Encodes and decodes texts with a vocabulary file whose tokens never reach across white space."""
+class VerifiedBpe(WordBpe):
+    """Encodes words by their longest matches where those prove right, and merges only the others."""
 
     def __init__(self, tokenizer_file: str) -> None:
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        with open(tokenizer_file, encoding="utf-8") as file:
-            settings = json.load(file)
-        model = settings["model"]
-        suffix = model.get("end_of_word_suffix")
-        if model["type"] != "BPE" or not suffix or model.get("dropout") or settings["decoder"] or model.get("ignore_merges"):
-            raise ValueError("needs plain BPE with a word-end mark and without a decoder")
-        if self._words(["a \t\n\x0b\x0c\r", "b"])[0] != self._words(["a"])[0] + self._words(["b"])[0]:
-            raise ValueError("needs a vocabulary that drops white space")
+        super().__init__(tokenizer_file)
+        model = read_settings(tokenizer_file)["model"]
+        suffix = model["end_of_word_suffix"]
         marked = lambda token: token.removesuffix(suffix) + _END if token.endswith(suffix) else token
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
         vocabulary = {marked(token): i for token, i in model["vocab"].items()}
@@ -118,22 +107,6 @@ class VerifiedBpe:
         for token in self._ids:
             if len(token) >= _HEAD:
                 self._reach[token[:_HEAD]] = max(len(token), self._reach.get(token[:_HEAD], 0))
-        self._special = re.compile("|".join([r"\s", *(re.escape(token["content"]) for token in settings["added_tokens"])]))
-        self._known: dict[str, bytes] = {"": b""}
-        spelled = [self._tokenizer.id_to_token(i) or "" for i in range(self._tokenizer.get_vocab_size())]
-        # Without a decoder, tokens are joined by a space.
-        self._spelled = np.frombuffer(" ".join([*spelled, ""]).encode(), np.uint8)
-        self._spelled_bounds = bounds_of(np.array([len(s.encode()) + 1 for s in spelled]))
-
-    def _words(self, chunks: list[str]) -> tuple[list[str], np.ndarray]:
-        """The words that are merged on their own, spelled in the vocabulary's letters for bytes, and how
-        many of them each chunk has. No chunk holds white space of any kind.
-        """
-        text = self._tokenizer.normalizer.normalize_str(" ".join(chunks))
-        found = self._tokenizer.pre_tokenizer.pre_tokenize_str(text)
-        gaps = np.flatnonzero(np.frombuffer(text.encode("utf-32-le"), np.uint32) == ord(" "))
-        of_word = np.searchsorted(gaps, np.fromiter((place[0] for _, place in found), np.int64, len(found)))
-        return [word for word, _ in found], np.bincount(of_word, minlength=len(chunks))
 
     def longest_matches(self, word: str) -> list[int]:
         """The longest tokens from the left on; none if a place has no token."""
@@ -174,53 +147,6 @@ class VerifiedBpe:
             for word, bad, a, b in zip(words, wrong.tolist(), ends, ends[1:])
         ]
 
-    def _learn(self, chunks: list[str]) -> None:
-        """Finds the ids of new runs of text without ASCII white space."""
-        known, plain = self._known, []
-        for chunk in chunks:
-            # The vocabulary's own marks are cut out before anything else, and other white space splits a
-            # chunk: both are rare and left to the library.
-            if self._special.search(chunk):
-                known[chunk] = array("I", self._tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
-            else:
-                plain.append(chunk)
-        for first in range(0, len(plain), _CHUNKS_AT_ONCE):
-            lot = plain[first : first + _CHUNKS_AT_ONCE]
-            words, counts = self._words(lot)
-            distinct = list(dict.fromkeys(words))
-            ids = dict(zip(distinct, self.encode_words(distinct)))
-            found = iter(words)
-            for chunk, count in zip(lot, counts.tolist()):
-                known[chunk] = ids[next(found)] if count == 1 else b"".join([ids[next(found)] for _ in range(count)])
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts in a row, and the bounds of each text in them."""
-        chunks = pc.ascii_split_whitespace(texts)
-        coded = chunks.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        if len(self._known) > _CACHED:
-            self._known = {"": b""}
-        self._learn([chunk for chunk in distinct if chunk not in self._known])
-        found = [self._known[chunk] for chunk in distinct]
-        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        order = coded.indices.to_numpy()
-        ids = take_lists(np.frombuffer(b"".join(found), "<u4"), bounds_of(lengths)[:-1][order], lengths[order])
-        return ids, bounds_of(lengths[order])[bounds_of(pc.list_value_length(chunks).to_numpy())]
-
-    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
-        """The texts of several runs of ids: their tokens joined by spaces."""
-        sizes = np.diff(self._spelled_bounds)[ids]
-        data = take_lists(self._spelled, self._spelled_bounds[ids], sizes)
-        ends = bounds_of(sizes)[bounds]
-        # Every token brings a space along; the one after a text's last token goes.
-        keep = np.ones(len(data), bool)
-        filled = np.diff(bounds) > 0
-        keep[ends[1:][filled] - 1] = False
-        offsets = ends - np.concatenate([[0], np.cumsum(filled)])
-        return pa.Array.from_buffers(
-            pa.large_string(), len(bounds) - 1, [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[keep])]
-        )
-
 
 _loaded: dict[str, VerifiedBpe] = {}
 
