@@ -1,6 +1,6 @@
 """How well each orientation's output covers the measured load of a plant's household.
 
-Self-consumption is scored hour by hour on the facts: in every hour the
+Self-consumption is scored hour by hour: in every hour the
 household uses ``min(output, load)`` of the plant's energy and buys the rest.
 Matching averaged profiles instead would overstate it, because the mean of
 ``min`` is not the ``min`` of the means on cloudy days.
@@ -27,6 +27,9 @@ UTC_OFFSET_HOURS = 1
 LOAD_SLOTS = 12 * 24
 # A plant's profile takes about 2.5 KB, so this many are 25 MB to broadcast.
 BROADCAST_PLANT_LIMIT = 10_000
+# Halving steps that find a place among up to 2047 powers. Stamps are to the minute, so an hour of the day has at
+# most 31 * 60 = 1860 facts in a month.
+_SEARCH_STEPS = [1 << k for k in range(10, -1, -1)]
 
 
 def household_load_profile(readings: DataFrame) -> DataFrame:
@@ -59,34 +62,61 @@ def metered_plants(profile: DataFrame, capacity: DataFrame) -> DataFrame:
     return known.join(loads, "plant_id")
 
 
+def sorted_hours(facts: DataFrame) -> DataFrame:
+    """Per series, year, calendar month and hour of day: its powers in ascending order.
+
+    ``sums`` holds the sum of the 0, 1, 2... smallest ``powers``. Null and NaN powers are left out, but
+    ``n_facts`` counts them. A row has as many powers as the month has days.
+    """
+    p, t = F.col("P"), F.col("time")
+    slots = facts.groupBy(*SERIES_KEY, F.year(t).alias("year"), F.month(t).alias("month"), F.hour(t).alias("hour")).agg(
+        F.count(F.lit(1)).alias("n_facts"), F.sort_array(F.collect_list(F.when(not_nan(p), p))).alias("powers")
+    )
+    with_next = lambda sums, power: F.concat(sums, F.array(F.element_at(sums, -1) + power))
+    return slots.withColumn("sums", F.aggregate("powers", F.array(F.lit(0.0)), with_next))
+
+
+def _with_covered(slots: DataFrame) -> DataFrame:
+    """Adds ``covered``: how many of the ascending ``powers`` give at most ``load``, by binary search."""
+    found = slots.withColumn("covered", F.lit(0))
+    for step in _SEARCH_STEPS:
+        ahead = F.get("powers", F.col("covered") + (step - 1)) * F.col("scale") <= F.col("load")
+        found = found.withColumn("covered", F.when(ahead, F.col("covered") + step).otherwise(F.col("covered")))
+    return found
+
+
 def yearly_self_consumption(facts: DataFrame, datasets: DataFrame, plants: DataFrame) -> DataFrame:
     """Per plant, series of its site and year: energy produced, used at home, and load.
 
     ``datasets`` gives each dataset's ``peakpower`` (kWp); without one, or
     with 0, there is no output. Only hours with a power value and a load
     count; a year without any has null energies. ``n_facts`` counts every
-    fact, so the dataset choice can be made from these rows. Plants and system
-    sizes join by a broadcast once their row counts are checked, which keeps
-    the facts' series clustering; the grouping keys extend the series key, so
-    the facts are not shuffled again.
+    fact, so the dataset choice can be made from these rows.
+
+    The facts are grouped once for all plants. A plant's load is the same on
+    every day of a month at an hour, so the sum of min(output, load) over those
+    days is one look-up in their sorted powers: the sum of those below the
+    load, and the load for each of the others. Plants are joined hour by hour,
+    which deals a site with many series out to 24 keys where the plants are too
+    many to broadcast.
     """
     sizes = datasets.select("dataset_id", F.col("peakpower").alias("_kwp")).where(F.col("dataset_id").isNotNull())
-    slot = (F.month("time") - 1) * 24 + F.hour("time")
-    per_kwp = ratio(F.col("P") / F.lit(1000.0), F.col("_kwp"))
-    output = F.when(not_nan(per_kwp), per_kwp * F.col("kwp_total"))
-    load = F.get("loads", slot)
-    return (
-        facts.join(bounded_broadcast(sizes), "dataset_id", "left")
-        .join(bounded_broadcast(plants, BROADCAST_PLANT_LIMIT), "site_id")
-        .select("plant_id", *SERIES_KEY, F.year("time").alias("year"), output.alias("_output"), load.alias("_load"))
-        .withColumn("_counts", F.col("_output").isNotNull() & F.col("_load").isNotNull())
-        .groupBy("plant_id", *SERIES_KEY, "year")
-        .agg(
-            F.sum(F.when(F.col("_counts"), F.col("_output"))).alias("produced_kwh"),
-            F.sum(F.when(F.col("_counts"), F.least("_output", "_load"))).alias("self_kwh"),
-            F.sum(F.when(F.col("_counts"), F.col("_load"))).alias("load_kwh"),
-            F.count(F.lit(1)).alias("n_facts"),
-        )
+    of_hour = F.transform(F.sequence(F.lit(0), F.lit(11)), lambda month: F.get("loads", month * 24 + F.col("hour")))
+    by_hour = plants.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23)))).withColumn("loads", of_hour)
+    slots = (
+        sorted_hours(facts).join(bounded_broadcast(sizes), "dataset_id", "left")
+        .join(bounded_broadcast(by_hour, 24 * BROADCAST_PLANT_LIMIT), ["site_id", "hour"])
+        .withColumn("scale", ratio(F.col("kwp_total"), F.col("_kwp") * 1000.0))
+        .withColumn("load", F.get("loads", F.col("month") - 1))
+    )
+    n = F.size("powers")
+    counts = (n > 0) & F.col("scale").isNotNull() & F.col("load").isNotNull()
+    used = F.get("sums", F.col("covered")) * F.col("scale") + F.col("load") * (n - F.col("covered"))
+    return _with_covered(slots).groupBy("plant_id", *SERIES_KEY, "year").agg(
+        F.sum(F.when(counts, F.get("sums", n) * F.col("scale"))).alias("produced_kwh"),
+        F.sum(F.when(counts, used)).alias("self_kwh"),
+        F.sum(F.when(counts, F.col("load") * n)).alias("load_kwh"),
+        F.sum("n_facts").alias("n_facts"),
     )
 
 
