@@ -19,6 +19,7 @@ from solargrid.functions.calendar import DAYS_PER_YEAR, month_of_day
 from solargrid.functions.grid import AZIMUTH_AXIS, TILT_AXIS, Axis, snap
 from solargrid.functions.numeric import lower_band, not_nan, ratio, upper_band
 from solargrid.functions.ranking import pick_one
+from solargrid.operators.surfaces import surface_optimum
 
 CELL_KEY = ["site_id", "tilt_grid", "azimuth_grid"]
 
@@ -90,6 +91,29 @@ def snap_to_loaded_angles(strings: DataFrame, annual: DataFrame) -> DataFrame:
     )
 
 
+def roof_orientation_loss(prepared: DataFrame, surfaces: DataFrame, limit_pct: float = 5.0) -> DataFrame:
+    """What each string's orientation costs against the best one at its site, by yearly yield.
+
+    ``surfaces`` are yield surfaces, of which ``E_y`` counts. Every row of ``prepared`` appears. Its yield is null
+    without a value at its cell, the loss also where the best yield is not positive. ``is_tolerable`` marks losses
+    of at most ``limit_pct`` percent.
+    """
+    yearly = surfaces.where((F.col("metric") == "E_y") & not_nan(F.col("value")))
+    best = surface_optimum(yearly).select(
+        "site_id", F.col("tilt").alias("best_tilt"), F.col("azimuth").alias("best_azimuth"), F.col("value").alias("best_E_y")
+    )
+    cells = yearly.select(
+        "site_id", F.col("tilt").alias("tilt_grid"), F.col("azimuth").alias("azimuth_grid"), F.col("value").alias("E_y")
+    )
+    e, top = F.col("E_y"), F.col("best_E_y")
+    known = e.isNotNull() & (top > 0)
+    return prepared.join(cells, ["site_id", "tilt_grid", "azimuth_grid"], "left").join(best, "site_id", "left").select(
+        "string_id", "plant_id", "site_id", "kwp", "tilt_grid", "azimuth_grid", "E_y", "best_tilt", "best_azimuth", "best_E_y",
+        F.when(known, ratio(top - e, top) * 100.0).alias("loss_pct"),
+        F.when(known, e >= top * F.lit(1.0 - limit_pct / 100.0)).alias("is_tolerable"),
+    )
+
+
 def plant_capacity(prepared: DataFrame) -> DataFrame:
     """Installed kWp per plant: the sum of rounded string capacities.
 

@@ -14,6 +14,9 @@ from solargrid.functions.calendar import hours_in_year
 from solargrid.functions.grid import AZIMUTH_AXIS, TILT_AXIS, Axis
 
 SERIES_ID = ["dataset_id", "tilt", "azimuth"]
+# The years that the hourly service covers.
+FIRST_YEAR = 2005
+LAST_YEAR = 2020
 
 
 def with_grid(df: DataFrame, tilt_axis: Axis = TILT_AXIS, azimuth_axis: Axis = AZIMUTH_AXIS) -> DataFrame:
@@ -24,7 +27,7 @@ def with_grid(df: DataFrame, tilt_axis: Axis = TILT_AXIS, azimuth_axis: Axis = A
     return exploded.withColumns({"tilt": F.col("tilt").cast("int"), "azimuth": F.col("azimuth").cast("int")})
 
 
-def request_manifest(sites: DataFrame, start_year: int = 2005, end_year: int = 2020) -> DataFrame:
+def request_manifest(sites: DataFrame, start_year: int = FIRST_YEAR, end_year: int = LAST_YEAR) -> DataFrame:
     """One hourly download request per site and grid orientation."""
     return with_grid(sites.select("site_id", "lat", "lon", "peakpower", "loss")).select(
         "site_id",
@@ -50,6 +53,37 @@ def yield_request_manifest(sites: DataFrame, cached: DataFrame, year: int) -> Da
     return marked.withColumn("is_cached", F.col("_saved").isNotNull()).drop("_saved")
 
 
+def plant_fetch_plan(prepared: DataFrame, chosen: DataFrame, annual: DataFrame, datasets: DataFrame, sites: DataFrame) -> DataFrame:
+    """The series still to download so that every plant's output can be calculated.
+
+    One row per grid cell that strings of ``prepared`` need and for which ``annual``, the annual statistics of the
+    ``chosen`` dataset of each site, has no row. The request continues that dataset with its years and system
+    settings. A site without facts starts anew, with its own settings and the default years. Strings without both
+    angles need no cell.
+    """
+    cell = ["site_id", "tilt_grid", "azimuth_grid"]
+    needed = prepared.dropna(subset=cell).groupBy(*cell).agg(
+        F.count(F.lit(1)).alias("n_strings"), F.count_distinct("plant_id").alias("n_plants")
+    )
+    loaded = annual.select("site_id", F.col("tilt").alias("tilt_grid"), F.col("azimuth").alias("azimuth_grid"))
+    settings = datasets.select("dataset_id", "start_year", "end_year", F.col("peakpower").alias("_kwp"), F.col("loss").alias("_loss"))
+    rows = (
+        needed.join(loaded, cell, "left_anti")
+        .join(chosen.select("site_id", "dataset_id"), "site_id", "left")
+        .join(settings, "dataset_id", "left")
+        .join(sites.select("site_id", "lat", "lon", "peakpower", "loss"), "site_id", "left")
+    )
+    is_new = F.col("dataset_id").isNull()
+    either = lambda new, continued: F.when(is_new, new).otherwise(F.col(continued))
+    return rows.select(
+        *cell, "n_strings", "n_plants", "dataset_id",
+        either(F.lit(FIRST_YEAR), "start_year").cast("int").alias("start_year"),
+        either(F.lit(LAST_YEAR), "end_year").cast("int").alias("end_year"),
+        "lat", "lon",
+        either(F.col("peakpower"), "_kwp").alias("peakpower"), either(F.col("loss"), "_loss").alias("loss"),
+    )
+
+
 def dataset_requests(datasets: DataFrame) -> DataFrame:
     """Each dataset with each grid orientation."""
     return with_grid(datasets.select("site_id", "dataset_id", "start_year", "end_year"))

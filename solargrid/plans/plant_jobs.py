@@ -7,9 +7,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solargrid.operators import energy_balance, plant
+from solargrid.operators import energy_balance, plant, requests
 from solargrid.operators.self_consumption import household_load_profile as load_profile
 from solargrid.plans.analysis import HourlyAnalysis, staging_path
+from solargrid.plans.yield_jobs import yield_surface_table
 from solargrid.session import new_run_dir
 from solargrid.sources.files import remove_tree
 from solargrid.sources.tables import read_table
@@ -42,6 +43,22 @@ def snap_to_loaded_angles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plant.snap_to_loaded_angles(_strings(spark, tables_dir), analysis.chosen(analysis.annual_stats))
 
 
+def plant_fetch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hourly series still to download so that every plant's output can be calculated."""
+    analysis = HourlyAnalysis.staged(
+        spark, HourlyAnalysis.from_tables(spark, tables_dir).facts, new_run_dir(spark, "plant_fetch_plan")
+    )
+    return requests.plant_fetch_plan(
+        _prepared(spark, tables_dir), analysis.most_complete_dataset, analysis.chosen(analysis.annual_stats),
+        read_table(spark, tables_dir, "pv_datasets"), read_table(spark, tables_dir, "pv_sites"),
+    )
+
+
+def roof_orientation_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly yield of each module string's orientation against the best at its site."""
+    return plant.roof_orientation_loss(_prepared(spark, tables_dir), yield_surface_table(spark, tables_dir))
+
+
 def household_load_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean metered load per plant, calendar month and hour of day."""
     return load_profile(read_table(spark, tables_dir, "household_load"))
