@@ -68,8 +68,8 @@ def draw_blocks(sizes: DataFrame, block_words: int = BLOCK_WORDS, shards: int =
     """The spans of words that the mix takes from ``sizes(doc_id, source, size)``, and where they go.
 
     One row per span and time taken: the input columns, ``source_size``, ``target``, ``first_word`` and
-    ``n_words`` of the span within its document, ``shard`` and ``slot`` (the block's place in its source's
-    draw). A document none of whose blocks are taken, or without words, has one row with ``n_words`` 0.
+    ``n_words`` of the span within its document, ``shard``, ``slot`` (the block's place in its source's
+    draw) and ``pass``. A document none of whose blocks are taken, or without words, has one row with ``n_words`` 0.
     Repeated rows count as documents of their own; ``size`` may not be null.
     """
     packed = stage(with_running_totals(sizes, [F.col("source").asc_nulls_last(), "doc_id"], {"_begin": "size"}, "_row"), "packed-documents")
@@ -102,7 +102,7 @@ def draw_blocks(sizes: DataFrame, block_words: int = BLOCK_WORDS, shards: int =
     return taken.select(
         *sizes.columns, F.col("_row").alias("row"), "source_size", "target", "first_word",
         F.when(F.col("_pass").isNull(), 0).otherwise(F.col("_n")).cast("long").alias("n_words"),
-        F.pmod(F.xxhash64("source", slot), F.lit(shards)).cast("int").alias("shard"), slot.alias("slot"),
+        F.pmod(F.xxhash64("source", slot), F.lit(shards)).cast("int").alias("shard"), slot.alias("slot"), F.col("_pass").alias("pass"),
     )
 
 
@@ -112,14 +112,26 @@ def word_counts(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "source", size.alias("size"))
 
 
+def _joined_spans(spans: Column) -> Column:
+    """Spans of a document, sorted by pass and first word, with those joined that follow one another in a pass."""
+    end = lambda s: s["first_word"] + s["n_words"]
+    follows = lambda a, b: F.coalesce((a["pass"] == b["pass"]) & (end(a) == b["first_word"]), F.lit(False))
+    first = F.filter(spans, lambda s, i: ~follows(F.get(spans, i - 1), s))
+    last = F.filter(spans, lambda s, i: ~follows(s, F.get(spans, i + 1)))
+    return F.zip_with(first, last, lambda a, b: F.struct(a["first_word"].alias("first_word"), (end(b) - a["first_word"]).alias("n_words")))
+
+
 def mix_documents(documents: DataFrame, block_words: int, share: float = SHARE_OF_WORDS) -> DataFrame:
-    """The mix as documents: one row per span taken, with the span as ``text`` and its ``n_chars``.
+    """The mix as documents: one row per unbroken passage taken, with it as ``text`` and its ``n_chars``.
 
-    A span taken twice is there twice. White space after a document's last word is dropped. ``doc_id``
+    A pass over a whole source leaves its documents whole; only the part of a pass cuts them at blocks. A
+    passage taken twice is there twice. White space after a document's last word is dropped. ``doc_id``
     must be unique.
     """
     spans = draw_blocks(stage(word_counts(documents), "word-counts"), block_words, share=share).where("n_words > 0")
-    per_document = spans.groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "n_words")).alias("_spans"))
+    per_document = spans.groupBy("doc_id").agg(
+        F.sort_array(F.collect_list(F.struct("pass", "first_word", "n_words"))).alias("_taken")
+    ).select("doc_id", _joined_spans(F.col("_taken")).alias("_spans"))
     words = documents.select(*DOCUMENT_COLUMNS).join(per_document, "doc_id").withColumn(
         "_words", F.regexp_extract_all("text", F.lit(_SPACED_WORD), F.lit(0))
     )
