@@ -5,14 +5,15 @@ the product of its pieces' weights. The best k segmentations after adding Gumbel
 probabilities are k distinct draws without replacement. They are found from the top: a part of the search
 tree is opened only when its largest noisy value, drawn as a whole, is the next in line (perturbed A-star).
 
-No piece reaches across a space, so the lattice of a text is a chain of word lattices. Those are built once
-per distinct word of a batch and walked for all its words at a time.
+A piece has spaces only at its beginning, so the lattice of a text is a chain of lattices, one for each word with
+all the spaces before it. Those are built once per distinct word of a batch and walked for all its words at a time.
 """
 
 from __future__ import annotations
 
 import heapq
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,10 +27,12 @@ from solargrid.llm.ragged import bounds_of
 from solargrid.llm.tables import read_documents
 
 SAMPLES = 2
-_RUN_BYTES = 300_000
+_RUN_BYTES = 1_000_000
 _SLOTS = 1 << 22
 _BUCKET_BITS = 18
 _SPACE = "▁"
+# A space that begins no word of its own: the text or another space comes before it.
+_FURTHER_SPACE = re.compile(r"^ |(?<= ) ")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -50,7 +53,7 @@ class Vocabulary:
     begun: np.ndarray
     buckets: np.ndarray
     fullest: int
-    spelled: list[bytes]
+    spelled: np.ndarray
 
     @classmethod
     def load(cls, model_file: str) -> Vocabulary:
@@ -70,7 +73,7 @@ class Vocabulary:
         return cls(
             hashes[order], np.array(plain, np.int64)[order], -np.log(2 + ranks)[order], max(map(len, pieces)),
             next(i for i in every if model.is_byte(i)), -float(np.log(2 + len(every))), begun,
-            bounds_of(in_bucket)[:-1], int(in_bucket.max()), [_spelling(model, i) for i in every],
+            bounds_of(in_bucket)[:-1], int(in_bucket.max()), np.array([_spelling(model, i) for i in every], object),
         )
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -84,7 +87,7 @@ class Vocabulary:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text whose pieces these are."""
-        return b"".join([self.spelled[i] for i in ids.tolist()])[1:].decode("utf-8", "replace")
+        return b"".join(self.spelled[ids].tolist())[1:].decode("utf-8", "replace")
 
 
 def _slot(hashes: np.ndarray) -> np.ndarray:
@@ -111,7 +114,8 @@ def _hash_text(text: str) -> np.uint64:
 class Lattice:
     """The lattices of many words, flat: per character the log probability and token of each piece from there.
 
-    Tokens below 0 are characters written as bytes.
+    Tokens below 0 are characters written as bytes. ``begins`` marks the words' first characters, ``single`` those
+    from which only one piece leads on.
     """
 
     steps: np.ndarray
@@ -120,6 +124,7 @@ class Lattice:
     starts: np.ndarray
     ends: np.ndarray
     begins: np.ndarray
+    single: np.ndarray
 
     @classmethod
     def build(cls, words: list[str], vocabulary: Vocabulary) -> Lattice:
@@ -141,40 +146,47 @@ class Lattice:
             inside, rolled = inside[more], rolled[more]
             if not len(inside):
                 break
+        # From the words' ends backwards: the log mass of all ways to finish from a character. Sorted by
+        # their distance to the end, the characters of each distance lie together, in the order of the words.
+        # Only the first words are long enough for the next distance, so plain slices line up. Until the end
+        # the tables have a row for each length of piece, which keeps every step of the sums contiguous.
         most = len(found)
-        weights = np.full((n, most), -np.inf, np.float32)
+        order = np.argsort(left.astype(np.uint16) if n and left.max() < 1 << 16 else left, kind="stable")
+        rank = np.empty(n, np.int64)
+        rank[order] = np.arange(n)
+        weights = np.full((most, n), -np.inf, np.float32)
         tokens = np.zeros((n, most), np.int32)
         for k, (here, at) in enumerate(found):
-            weights[here, k] = vocabulary.weights[at]
+            weights[k, rank[here]] = vocabulary.weights[at]
             tokens[here, k] = vocabulary.ids[at]
-        alone = np.flatnonzero(np.isneginf(weights[:, 0]))
+        alone = np.flatnonzero(np.isneginf(weights[0])[rank])
         n_bytes = 1 + (chars[alone] > 0x7F) + (chars[alone] > 0x7FF) + (chars[alone] > 0xFFFF)
-        weights[alone, 0] = vocabulary.byte_weight * n_bytes
+        weights[0, rank[alone]] = vocabulary.byte_weight * n_bytes
         tokens[alone, 0] = -chars[alone].astype(np.int64) - 1
-        # From the words' ends backwards: the log mass of all ways to finish from a character. Sorted by
-        # their distance to the end, the characters of each distance lie together, in the order of the words.
-        # Only the first words are long enough for the next distance, so plain slices line up.
-        order = np.argsort(left.astype(np.uint16) if n and left.max() < 1 << 16 else left, kind="stable")
+        single = np.isfinite(weights).sum(0)[rank] == 1
         of_distance = bounds_of(np.bincount(left)[1:] if n else np.zeros(0, np.int64)).tolist()
-        sorted_weights, mass = weights[order], np.zeros(n, np.float32)
-        sorted_reach = np.ones((n, most), np.float32)
+        mass, reach = np.zeros(n, np.float32), np.ones((most, n), np.float32)
         for distance, (a, b) in enumerate(zip(of_distance[:-1], of_distance[1:]), 1):
             wide = min(most, distance)
-            total = sorted_weights[a:b, :wide]
+            total = weights[:wide, a:b]
             for k in range(1, wide + (wide < distance)):  # at the word's end nothing is left to cut
                 after = of_distance[distance - k - 1]
-                total[:, k - 1] += mass[after : after + b - a]
-            top = total.max(1)
-            chances = np.exp(total - top[:, None])
-            whole = chances.sum(1)
+                total[k - 1] += mass[after : after + b - a]
+            top = total.max(0)
+            chances = np.exp(total - top)
+            whole = chances.sum(0)
             mass[a:b] = top + np.log(whole)
-            total -= mass[a:b, None]
-            np.cumsum(chances / whole[:, None], 1, out=sorted_reach[a:b, :wide])
-        reach = np.empty_like(weights)
-        weights[order], reach[order] = sorted_weights, sorted_reach
+            total -= mass[a:b]
+            np.cumsum(chances / whole, 0, out=reach[:wide, a:b])
+        weights, reach = (np.ascontiguousarray(table.T)[rank] for table in (weights, reach))
         begins = np.zeros(n, bool)
         begins[bounds[:-1]] = True
-        return cls(weights, reach, tokens, bounds[:-1], bounds[1:], begins)
+        return cls(weights, reach, tokens, bounds[:-1], bounds[1:], begins, single)
+
+
+def picked(table: np.ndarray, at: np.ndarray, piece: np.ndarray) -> np.ndarray:
+    """``table[at, piece]`` of a lattice's table; one flat look-up takes half the time."""
+    return table.ravel().take(at * table.shape[1] + piece)
 
 
 def _uniform(keys: np.ndarray) -> np.ndarray:
@@ -226,24 +238,28 @@ def distinct_samples(lattice: Lattice, words: np.ndarray, walks: list[Walk], fir
     for a batch in which the text's first word is number ``first``; there is one for every sample.
     """
     span = lambda w, a=0: slice(w.bounds[first + a], w.bounds[first + len(words)])
+    step_logs = lambda at, piece: picked(lattice.steps, at, piece).astype(float)
     # Open parts of the tree: (-largest noisy value, number, sample they leave, step, pieces ruled out there).
     queue: list[tuple] = []
     found: list[tuple] = []
     draw = np.random.Generator(np.random.SFC64(int(seed)))
     noisy = -float(np.log(-np.log(draw.random())))
     at, piece, begin, out = walks[0].at[span(walks[0])], walks[0].piece[span(walks[0])], 0, ()
+    logs = step_logs(at, piece)
     for number in range(len(walks)):
-        logs = lattice.steps[at, piece].astype(float)
         before = np.concatenate([[0.0], np.cumsum(logs)])
-        found.append((at, piece, before[-1]))
+        found.append((at, piece, logs, before[-1]))
         # Where another sample can leave this one: any step from the one where it was itself new.
         rest = -np.expm1(np.minimum(logs[begin:], 0.0))
         small = np.flatnonzero(rest < 1e-5)  # too small for a difference to 1: added up piece by piece
+        small = small[~lattice.single[at[begin + small]]]
         others = np.exp(lattice.steps[at[begin + small]])
         others[np.arange(len(small)), piece[begin + small]] = 0
         rest[small] = others.sum(1)
         if len(rest) and out:
-            rest[0] -= np.exp(lattice.steps[at[begin], list(out)]).sum()
+            left = np.exp(lattice.steps[at[begin]])
+            left[[*out, piece[begin]]] = 0  # added up anew, so that nothing is left once all pieces are ruled out
+            rest[0] = left.sum()
         with np.errstate(divide="ignore"):
             mass = before[begin:-1] + np.log(np.maximum(rest, 0.0))
         values = _below(noisy, mass, draw.random(len(mass)))
@@ -257,7 +273,7 @@ def distinct_samples(lattice: Lattice, words: np.ndarray, walks: list[Walk], fir
             break
         value, source, begin, out = heapq.heappop(queue)
         noisy = -value
-        old_at, old_piece, _ = found[source]
+        old_at, old_piece, old_logs, _ = found[source]
         here = old_at[begin]
         chances = np.exp(lattice.steps[here].astype(float))
         chances[list(out)] = 0
@@ -276,8 +292,9 @@ def distinct_samples(lattice: Lattice, words: np.ndarray, walks: list[Walk], fir
         later = span(walks[number + 1], word + 1)
         at = np.concatenate([old_at[:begin], inner_at, walks[number + 1].at[later]])
         piece = np.concatenate([old_piece[:begin], inner_piece, walks[number + 1].piece[later]])
+        logs = np.concatenate([old_logs[:begin], step_logs(at[begin:], piece[begin:])])
     threshold = -queue[0][0] if queue else -np.inf
-    for at, piece, log in found:
+    for at, piece, _, log in found:
         yield at, piece, log, float(-np.expm1(-np.exp(min(log - threshold, 700.0))))
 
 
@@ -294,10 +311,19 @@ def token_ids(tokens: np.ndarray, byte_id: int) -> np.ndarray:
     return ids
 
 
+def spaced_words(texts: pa.Array) -> pa.Array:
+    """The words of each text; every space after the first of several stays with the word that follows."""
+    several = pc.or_(pc.match_substring(texts, "  "), pc.starts_with(texts, " "))
+    if pc.any(several).as_py():
+        changed = [_FURTHER_SPACE.sub(_SPACE, text) for text in texts.filter(several).to_pylist()]
+        texts = pc.replace_with_mask(texts, several, pa.array(changed, texts.type))
+    return pc.split_pattern(texts, " ")
+
+
 def sample_texts(texts: pa.Array, keys: np.ndarray, vocabulary: Vocabulary, samples: int) -> Iterator[list[tuple]]:
     """For each text its distinct segmentations: ``(ids, log probability, inclusion probability)``."""
     for first, last in row_runs(text_bytes(texts)[1], _RUN_BYTES):
-        lists = pc.split_pattern(texts.slice(first, last - first).fill_null(""), " ")
+        lists = spaced_words(texts.slice(first, last - first).fill_null(""))
         coded = lists.flatten().dictionary_encode()
         distinct = [_SPACE + w for w in coded.dictionary.to_pylist()]
         longest_first = np.argsort(-np.fromiter(map(len, distinct), np.int64, len(distinct)), kind="stable")
@@ -310,7 +336,7 @@ def sample_texts(texts: pa.Array, keys: np.ndarray, vocabulary: Vocabulary, samp
         walks = [walk(lattice, words, lattice.starts[words], seed) for seed in seeds]
         for row, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
             drawn = distinct_samples(lattice, words[a:b], walks, int(a), rows[row])
-            yield [(token_ids(lattice.tokens[at, piece], vocabulary.byte_id), log, p) for at, piece, log, p in drawn]
+            yield [(token_ids(picked(lattice.tokens, at, piece), vocabulary.byte_id), log, p) for at, piece, log, p in drawn]
 
 
 _vocabularies: dict[str, Vocabulary] = {}

@@ -10,6 +10,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 
 from solargrid.llm import exact_dedup, hilbert_shards, importance_sampling, language_id, line_dedup, ngram_join
@@ -126,6 +127,10 @@ def test_mix_meets_targets_and_slices_texts(documents, corpus, no_documents):
     assert max(level.values()) - min(level.values()) < 1e-6 * max(level.values())
     mixed = source_mix.mix_documents(documents, 64).collect()
     assert mixed and all(r.text in corpus[r.doc_id] and r.n_chars == len(r.text) for r in mixed)
+    # A source taken at least once gives its documents whole, up to white space at their ends.
+    whole = {s.doc_id for s in spans if s.size and targets[s.source] >= sizes[s.source]}
+    passages = {(r.doc_id, r.text) for r in mixed}
+    assert whole and all((i, corpus[i].rstrip("\t\n\v\f\r ")) in passages for i in whole)
 
 
 def test_part_of_a_pass_is_spread_over_a_short_source(spark):
@@ -198,6 +203,18 @@ def test_segmentations_restore_the_text(documents, corpus, no_documents):
     assert len(drawn[1]) == 1 and len(drawn[19]) == 3
 
 
+def test_repeated_spaces_can_be_one_piece():
+    model = vocabulary("piece_bpe_32k.model")
+    words, library = segment_sampling.Vocabulary.load(model), sentencepiece.SentencePieceProcessor(model_file=model)
+    for text in ("a    b", "  a", "a  ", "   ", "a b"):
+        (drawn,) = segment_sampling.sample_texts(pa.array([text]), np.array([7]), words, 60)
+        found = {tuple(ids.tolist()) for ids, _, _ in drawn}
+        assert tuple(library.encode(text)) in found and len(found) == len(drawn)
+        assert {words.decode(np.array(ids)) for ids in found} == {text}
+    # "a b" has few segmentations, so all were drawn; their weights are single-precision numbers.
+    assert math.isclose(sum(math.exp(log) for _, log, _ in drawn), 1, rel_tol=1e-6)
+
+
 def test_samples_follow_the_lattice_without_replacement():
     words, n = segment_sampling.Vocabulary.load(vocabulary("piece_bpe_32k.model")), 4000
     pairs, chance = collections.Counter(), {}
