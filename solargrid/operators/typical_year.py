@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from solargrid.functions.joins import bounded_broadcast
 from solargrid.functions.numeric import not_nan
 from solargrid.sources.hourly import SERIES_KEY
 
@@ -25,4 +26,4 @@ def in_typical_months(hours: DataFrame, months: DataFrame) -> DataFrame:
     """Rows of ``hours`` in the chosen month of their dataset, without 29 February."""
     dated = hours.withColumns({"month": F.month("time"), "year": F.year("time")})
     leap_day = (F.col("month") == 2) & (F.dayofmonth("time") == 29)
-    return dated.where(~leap_day).join(F.broadcast(months), months.columns, "left_semi").select(*hours.columns)
+    return dated.where(~leap_day).join(bounded_broadcast(months), months.columns, "left_semi").select(*hours.columns)
