@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from solargrid.session import new_run_dir
-from solargrid.sources.files import stream_source
+from solargrid.sources.files import BATCH_BYTES, stream_source
 from solargrid.sources.tables import YIELD_PAYLOADS_DDL, table_path
 from solargrid.sources.yield_store import YieldStore, load_yield_payloads
 
 
 def run_yield_stream(
-    spark: SparkSession, source: str, store: YieldStore, checkpoint: str, max_files_per_trigger: int = 1
+    spark: SparkSession, source: str, store: YieldStore, checkpoint: str, max_bytes_per_trigger: int = BATCH_BYTES
 ) -> None:
     """Upserts good answers into the store's summary; quarantines the others."""
     stream = (
-        spark.readStream.schema(YIELD_PAYLOADS_DDL).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
+        spark.readStream.schema(YIELD_PAYLOADS_DDL).option("maxBytesPerTrigger", max_bytes_per_trigger).parquet(source)
     )
     query = (
         stream.writeStream.foreachBatch(lambda batch, _batch_id: load_yield_payloads(batch.sparkSession, batch, store))
