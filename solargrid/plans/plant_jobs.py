@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solargrid.operators import energy_balance, plant, requests
+from solargrid.operators import energy_balance, plant, requests, selection, stats
 from solargrid.operators.self_consumption import household_load_profile as load_profile
 from solargrid.plans.analysis import HourlyAnalysis, staging_path
 from solargrid.plans.yield_jobs import yield_surface_table
@@ -101,9 +101,14 @@ def plant_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def plant_breakdown_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    analysis = HourlyAnalysis.from_tables(spark, tables_dir)
+    """Monthly energy per string and plant; the facts are reduced once, to monthly energies stored for all parts."""
+    root = new_run_dir(spark, "plant_breakdown_monthly")
+    facts = HourlyAnalysis.from_tables(spark, tables_dir).facts
+    stats.period_energy(facts, "month", with_counts=True).write.parquet(f"{root}/months")
+    months = spark.read.parquet(f"{root}/months")
+    chosen = selection.most_complete_dataset(stats.dataset_rows(months))
+    monthly = selection.in_datasets(stats.monthly_stats(months), chosen)
     prepared = _prepared(spark, tables_dir)
-    monthly = analysis.chosen(analysis.monthly_stats)
     scaled = plant.scale_strings(prepared, monthly, ["month"], ["E_m_mean", "E_m_std"])
     return plant.plant_breakdown_monthly(scaled, plant.plant_monthly(prepared, monthly))
 

@@ -64,3 +64,8 @@ def test_comparisons_take_the_dataset_from_the_reference(spark, data_dir):
         # One pass for the reference orientation and one each for the reference
         # and preset rows of the statistics; none for a separate dataset choice.
         assert final.count("partial_max_by") <= 3, job.__name__
+
+
+def test_plant_breakdown_reduces_the_facts_once(spark, data_dir):
+    text = plan_text(plant_jobs.plant_breakdown_monthly(spark, f"{data_dir}/sf0.001"))
+    assert "plant_strings" in text and "pv_hourly" not in text
