@@ -40,9 +40,10 @@ def typical_year_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     analysis = HourlyAnalysis.staged(spark, HourlyAnalysis.from_tables(spark, tables_dir).facts, root)
     typical_year.typical_months(analysis.monthly, analysis.best_orientation).write.parquet(f"{root}/months")
     remove_tree(spark, staging_path(root))
-    hours = parse_hourly(read_table(spark, tables_dir, "pv_hourly")).dropna(subset=[*SERIES_KEY, "time"])
+    raw = read_table(spark, tables_dir, "pv_hourly")
+    hours = parse_hourly(raw).dropna(subset=[*SERIES_KEY, "time"])
     chosen = typical_year.in_typical_months(hours, spark.read.parquet(f"{root}/months"))
-    return latest_copies(chosen).select("site_id", "tilt", "azimuth", "time", *MEASURES)
+    return latest_copies(chosen, raw.count()).select("site_id", "tilt", "azimuth", "time", *MEASURES)
 
 
 def complete_statistics_surface(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,10 @@ import json
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from solargrid.operators.stats import select_months
+from solargrid.sources import hourly
 from solargrid.sources.fact_store import FactStore, load_hourly, scan_hourly
 from solargrid.sources.hourly import conform_hourly
 from solargrid.sources.responses import read_hourly_responses, read_yield_responses
@@ -55,3 +58,15 @@ def test_scan_hourly_filters_a_dataset_and_registers_a_view(spark, data_dir):
 def test_select_months(spark):
     df = spark.createDataFrame([(m,) for m in range(1, 13)], "month int")
     assert select_months(df, [1, 6]).count() == 2 and select_months(df, 13).count() == 0
+
+
+def test_tasks_follow_the_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(hourly, "ROWS_PER_TASK", 200)
+    raw = spark.sql(
+        "SELECT 's' site_id, 1L dataset_id, CAST(s.id AS INT) tilt, 0 azimuth, concat('20200101:', lpad(h.id, 2, '0'), '10') time, "
+        "1D P, TIMESTAMP_NTZ '2024-01-01 00:00:00' loaded_at FROM range(400) s CROSS JOIN range(24) h"
+    )
+    per_task = hourly.conform_hourly(raw, ["P"]).groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert sum(r["count"] for r in per_task) == 9600
+    # A series is never split, so tasks are only about equal.
+    assert max(r["count"] for r in per_task) <= 3 * 200
