@@ -62,11 +62,12 @@ def test_select_months(spark):
 
 def test_tasks_follow_the_number_of_rows(spark, monkeypatch):
     monkeypatch.setattr(hourly, "ROWS_PER_TASK", 200)
-    raw = spark.sql(
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/raw"
+    spark.sql(
         "SELECT 's' site_id, 1L dataset_id, CAST(s.id AS INT) tilt, 0 azimuth, concat('20200101:', lpad(h.id, 2, '0'), '10') time, "
         "1D P, TIMESTAMP_NTZ '2024-01-01 00:00:00' loaded_at FROM range(400) s CROSS JOIN range(24) h"
-    )
-    per_task = hourly.conform_hourly(raw, ["P"]).groupBy(F.spark_partition_id().alias("task")).count().collect()
+    ).write.parquet(path)
+    per_task = hourly.conform_hourly(spark.read.parquet(path), ["P"]).groupBy(F.spark_partition_id().alias("task")).count().collect()
     assert sum(r["count"] for r in per_task) == 9600
     # A series is never split, so tasks are only about equal.
     assert max(r["count"] for r in per_task) <= 3 * 200
