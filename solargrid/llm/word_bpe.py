@@ -12,13 +12,58 @@ from array import array
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
+from solargrid.llm.hashing import text_bytes
 from solargrid.llm.ragged import bounds_of, take_lists
 
 # Runs of text whose ids are kept from one call to the next.
 _CACHED = 150_000
 _CHUNKS_AT_ONCE = 20_000
+_SPACE, _LETTER, _DIGIT, _MARK, _OTHER = range(5)
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+
+
+def _byte_kinds(cuts_words: bool) -> np.ndarray:
+    """The kind of each byte; all but white space are ``_OTHER`` unless ``cuts_words``."""
+    kinds = np.full(256, _OTHER, np.uint8)
+    kinds[list(b" \t\n\x0b\x0c\r")] = _SPACE
+    # An apostrophe may begin a contraction, and "<" one of the vocabulary's own marks.
+    for code in set(range(33, 127)) - set(b"'<") if cuts_words else ():
+        kinds[code] = _LETTER if chr(code).isalpha() else _DIGIT if chr(code).isdigit() else _MARK
+    return kinds
+
+
+def split_chunks(texts: pa.Array, kinds: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut into chunks, and the bounds of each text in them.
+
+    A chunk is a run without ASCII white space. Where it has no byte of the kind ``_OTHER``, it is lower-cased and
+    cut into runs of letters, runs of marks and single digits, so that far fewer distinct chunks remain.
+    """
+    data, bounds = text_bytes(texts)
+    data, bounds = data[bounds[0] : bounds[-1]], bounds - bounds[0]
+    kind = kinds[data]
+    begins_text = np.zeros(len(data) + 1, bool)
+    begins_text[bounds] = True
+    new = begins_text[:-1] | (kind == _DIGIT)
+    new[1:] |= kind[1:] != kind[:-1]
+    starts = np.flatnonzero(new)
+    sizes, kind_of = np.diff(starts, append=len(data)), kind[starts]
+    begins = begins_text[starts]
+    begins[1:] |= kind_of[:-1] == _SPACE
+    filled = kind_of != _SPACE
+    starts, sizes, kind_of, begins = starts[filled], sizes[filled], kind_of[filled], begins[filled]
+
+    run = np.cumsum(begins) - 1
+    whole = np.zeros(int(begins.sum()), bool)
+    whole[run[kind_of == _OTHER]] = True
+    stays = whole[run]
+    cut = np.flatnonzero(begins | ~stays)
+    kept = data[kind != _SPACE]
+    letters = np.where(np.repeat(stays, sizes), kept, _LOWER[kept])
+    offsets = bounds_of(sizes)[np.append(cut, len(sizes))]
+    chunks = pa.Array.from_buffers(pa.large_string(), len(cut), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
+    return chunks, np.searchsorted(starts[cut], bounds)
+
 
 
 def read_settings(tokenizer_file: str) -> dict:
@@ -40,6 +85,8 @@ class WordBpe:
         if self._words(["AbC"])[0] != ["abc"] or self._words(["a \t\n\x0b\x0c\r", "b"])[0] != self._words(["a"])[0] + self._words(["b"])[0]:
             raise ValueError("needs a vocabulary of lower-case words without white space")
         added = (re.escape(token["content"]) for token in settings["added_tokens"])
+        # Texts are cut into finer chunks only if the vocabulary's words end in the same places.
+        self._kinds = _byte_kinds(self._words(["ab12,.c-d_#e"])[0] == ["ab", "1", "2", ",.", "c", "-", "d", "_#", "e"])
         self._special = re.compile("|".join([r"\s", *added]))
         self._known: dict[str, bytes] = {"": b""}
         spelled = [self._tokenizer.id_to_token(i) or "" for i in range(self._tokenizer.get_vocab_size())]
@@ -89,20 +136,23 @@ class WordBpe:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and the bounds of each text in them."""
-        chunks = pc.ascii_split_whitespace(texts)
-        coded = chunks.flatten().dictionary_encode()
+        chunks, bounds = split_chunks(texts, self._kinds)
+        coded = chunks.dictionary_encode()
         order, distinct = coded.indices.to_numpy(), coded.dictionary.to_pylist()
         if len(self._known) > _CACHED:
             self._known = {"": b""}
         known = self._known
-        learned = self._learn([chunk for chunk in distinct if chunk not in known])
-        found = [known[chunk] if chunk in known else learned[chunk] for chunk in distinct]
+        found = list(map(known.get, distinct))
+        missing = [k for k, ids in enumerate(found) if ids is None]
+        learned = self._learn([distinct[k] for k in missing])
+        for k in missing:
+            found[k] = learned[distinct[k]]
         # Most chunks that occur once never come again; keeping them would only cost memory.
-        for k in np.flatnonzero(np.bincount(order, minlength=len(distinct)) > 1).tolist():
-            known[distinct[k]] = found[k]
+        often = np.bincount(order, minlength=len(distinct)) > 1
+        known.update((distinct[k], found[k]) for k in missing if often[k])
         lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
         ids = take_lists(np.frombuffer(b"".join(found), "<u4"), bounds_of(lengths)[:-1][order], lengths[order])
-        return ids, bounds_of(lengths[order])[bounds_of(pc.list_value_length(chunks).to_numpy())]
+        return ids, bounds_of(lengths[order])[bounds]
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
         """The texts of several runs of ids: their tokens joined by spaces."""
